@@ -65,17 +65,17 @@ def function_from_queue_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.function_from_queue_names(_mart(spark, tables_dir))
 
 
-def assign_lob_versions_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+def assign_lob_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rollup rows of the standard window with the bucket of each valid LOB version."""
     return labelled_rollup(_mart(spark, tables_dir), _dim(spark, tables_dir), REPORT_WINDOW.start, REPORT_WINDOW.end)
 
 
 def resolve_lob_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.resolve_lob_segments(assign_lob_versions_view(spark, tables_dir))
+    return views.resolve_lob_segments(assign_lob_versions(spark, tables_dir))
 
 
 def unmapped_queue_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.unmapped_queue_days(assign_lob_versions_view(spark, tables_dir))
+    return views.unmapped_queue_days(assign_lob_versions(spark, tables_dir))
 
 
 def queue_name_admission(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def build_lob_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reportable_rollup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """LOB-labelled rollup rows of the standard window that reach the fact."""
     dim = _dim(spark, tables_dir)
-    labelled = assign_lob_versions_view(spark, tables_dir)
+    labelled = assign_lob_versions(spark, tables_dir)
     return reportable_rollup_rows_for(labelled, dim, REPORT_WINDOW)
 
 
