@@ -22,6 +22,8 @@ from ..operators.rollup import latest_mart_date as _latest_mart_date
 from ..operators.rollup import rollup_intervals as _rollup_intervals
 from ..functions.call_metrics import Regime
 from ..sources import tables
+from ..sources.storage import new_work_database
+from . import data_quality, fact_reports, mart_profiles, refresh
 from . import rollup_views as views
 
 # Standard reporting window: a run over the newer formulas, reporting ent_client.
@@ -144,3 +146,145 @@ def reportable_rollup_rows_for(labelled: DataFrame, dim: DataFrame, window: C.Ru
 def build_call_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 62-column fact rows a refresh of the standard window writes."""
     return _build_call_fact(_mart(spark, tables_dir), _dim(spark, tables_dir), REPORT_WINDOW)
+
+
+# ------------------------------------------------------------ fact reports
+
+def _fact(spark, d):
+    return tables.call_fact(spark, d)
+
+
+def daily_calls_by_lob(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_reports.daily_calls_by_lob(_fact(spark, tables_dir))
+
+
+def service_level_by_lob_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_reports.service_level_by_lob_day(_fact(spark, tables_dir))
+
+
+def abandon_rate_by_queue_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_reports.abandon_rate_by_queue_month(_fact(spark, tables_dir))
+
+
+def aht_by_lob_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_reports.aht_by_lob_month(_fact(spark, tables_dir))
+
+
+def asa_by_queue_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_reports.asa_by_queue_month(_fact(spark, tables_dir))
+
+
+def top_clients_by_offered_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_reports.top_clients_by_offered_month(_fact(spark, tables_dir))
+
+
+def top_abandon_queues_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_reports.top_abandon_queues_by_week(_fact(spark, tables_dir))
+
+
+def rolling_7day_offered_by_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_reports.rolling_7day_offered_by_queue(_fact(spark, tables_dir))
+
+
+def week_over_week_lob_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_reports.week_over_week_lob_change(_fact(spark, tables_dir))
+
+
+def lob_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_reports.lob_share_by_month(_fact(spark, tables_dir))
+
+
+def month_to_date_offered_by_lob(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_reports.month_to_date_offered_by_lob(_fact(spark, tables_dir))
+
+
+def fact_day_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_reports.fact_day_inventory(_fact(spark, tables_dir))
+
+
+def unscrubbed_client_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_reports.unscrubbed_client_audit(_fact(spark, tables_dir))
+
+
+def daily_anomaly_queues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_reports.daily_anomaly_queues(_fact(spark, tables_dir))
+
+
+def smoothed_daily_offered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fact_reports.smoothed_daily_offered(_fact(spark, tables_dir))
+
+
+# ------------------------------------------------------------ mart profiles
+
+def peak_interval_by_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mart_profiles.peak_interval_by_queue(_mart(spark, tables_dir))
+
+
+def interval_load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mart_profiles.interval_load_profile(_mart(spark, tables_dir))
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mart_profiles.late_arrival_profile(_mart(spark, tables_dir))
+
+
+def repeated_interval_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mart_profiles.repeated_interval_rows(_mart(spark, tables_dir))
+
+
+def fact_to_mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mart_profiles.fact_to_mart_reconciliation(_mart(spark, tables_dir), _fact(spark, tables_dir))
+
+
+def client_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mart_profiles.client_name_variants(_mart(spark, tables_dir))
+
+
+def queue_activity_vs_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mart_profiles.queue_activity_vs_dimension(_mart(spark, tables_dir), _dim(spark, tables_dir))
+
+
+# ------------------------------------------------------------ data quality
+
+def overlapping_queue_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return data_quality.overlapping_queue_versions(_dim(spark, tables_dir))
+
+
+def dimension_validity_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return data_quality.dimension_validity_spans(_dim(spark, tables_dir))
+
+
+def validate_queue_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the problem report to a fresh work table and returns it as written."""
+    report_table = f"{new_work_database(spark, 'dimension_checks')}.queue_attributes_problems"
+    data_quality.validate_queue_attributes(_dim(spark, tables_dir)).write.format("parquet").saveAsTable(report_table)
+    return spark.table(report_table)
+
+
+def validate_queue_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes clean and quarantined mart rows to fresh work tables; returns the quarantine report."""
+    db = new_work_database(spark, "interval_checks")
+    quarantine = data_quality.split_interval_rows(
+        _mart(spark, tables_dir), f"{db}.queue_interval_clean", f"{db}.queue_interval_quarantine"
+    )
+    return data_quality.interval_problem_report(quarantine)
+
+
+# ------------------------------------------------------------ refresh jobs
+
+def refresh_summary_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuilds the standard window of a daily summary table from the call fact; returns that window."""
+    summary_table = f"{new_work_database(spark, 'summary')}.call_summary_day"
+    return refresh.refresh_summary_day(_fact(spark, tables_dir), summary_table, REPORT_WINDOW.start, REPORT_WINDOW.end)
+
+
+def plan_refresh_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh.plan_refresh_requests(tables.refresh_requests(spark, tables_dir))
+
+
+def distinct_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh.distinct_loss_audit(_mart(spark, tables_dir), _dim(spark, tables_dir), REPORT_WINDOW)
+
+
+def window_split_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh.window_split_difference(_mart(spark, tables_dir), _dim(spark, tables_dir), *FULL_SPAN)

@@ -71,7 +71,7 @@ def guard_day_range(df: DataFrame, start, end, day_column: str = DAY) -> DataFra
 def insert_by_name(df: DataFrame, table: str) -> None:
     """Append ``df`` to ``table``, matching columns by name (partition column last)."""
     order = df.sparkSession.table(table).columns
-    df.select(*order).write.insertInto(table)
+    df.select(*order).hint("rebalance", DAY if DAY in order else order[-1]).write.insertInto(table)
 
 
 def replace_day_range(df: DataFrame, table: str, start, end, day_column: str = DAY) -> None:
