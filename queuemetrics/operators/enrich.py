@@ -10,7 +10,9 @@ from .dimension import exception_expiry, passes_name_exclusion, queue_exceptions
 from .sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
-def assign_lob_versions(rollup: DataFrame, lob_map: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def assign_lob_versions(
+    rollup: DataFrame, lob_map: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS, bounded_by: DataFrame = None
+) -> DataFrame:
     """Left join each rollup row to every LOB-map version valid on its day.
 
     Equality on the queue name plus an inclusive range test on ``row_date``.
@@ -27,6 +29,7 @@ def assign_lob_versions(rollup: DataFrame, lob_map: DataFrame, broadcast_rows: i
             F.col("enddate").alias("_map_end"),
         ),
         broadcast_rows,
+        bounded_by,
     )
     on = (F.col("vq_name") == F.col("_map_vq_name")) & F.col("row_date").between(
         F.col("_map_start"), F.col("_map_end")
@@ -49,6 +52,7 @@ def admit_queues(
     exempt_until = broadcast_if_small(
         exception_expiry(dim).select(F.col("vq_name").alias("_exc_vq_name"), "exception_until"),
         broadcast_rows,
+        bounded_by=dim,
     )
     joined = rows.join(exempt_until, F.col("vq_name") == F.col("_exc_vq_name"), "left")
     exempt = F.coalesce(F.col("exception_until") >= run_start, F.lit(False))

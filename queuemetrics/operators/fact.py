@@ -108,7 +108,7 @@ def fact_from_labelled(
 
 def labelled_rollup(mart: DataFrame, dim: DataFrame, start, end, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The daily rollup of ``[start, end]`` with the LOB bucket of every valid version."""
-    return assign_lob_versions(rollup_intervals(mart, start, end), build_lob_map(dim), broadcast_rows)
+    return assign_lob_versions(rollup_intervals(mart, start, end), build_lob_map(dim), broadcast_rows, bounded_by=dim)
 
 
 def build_call_fact(
@@ -138,15 +138,18 @@ def build_call_fact_by_month(
     use_original_client: Union[bool, Column] = True,
     stamp: Optional[Column] = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    first_run_start=None,
 ) -> DataFrame:
     """The fact that month-by-month refreshes of ``[start, end]`` would write, in one plan.
 
     Each row takes the regime and exception list of a run starting on the first
-    day of its month (clipped to ``start``). Runs never share a day, so one
-    de-duplication over all of them equals one per run.
+    day of its month; the first run starts at ``first_run_start`` (default
+    ``start``). Runs never share a day, so one de-duplication over all of them
+    equals one per run.
     """
     stamp = freshness_stamp(mart) if stamp is None else stamp
-    run_start = F.greatest(F.trunc(F.col("row_date"), "month"), F.lit(start))
+    floor = start if first_run_start is None else first_run_start
+    run_start = F.greatest(F.trunc(F.col("row_date"), "month"), F.lit(floor))
     labelled = labelled_rollup(mart, dim, start, end, broadcast_rows)
     return fact_from_labelled(
         labelled, dim, Regime.for_run_start(run_start), run_start, use_original_client, stamp, broadcast_rows

@@ -15,9 +15,16 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 250_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` hinted for broadcast when it has at most ``max_rows`` rows."""
-    if max_rows <= 0:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def within_rows(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (stops counting just past the limit)."""
+    return max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bounded_by: DataFrame = None) -> DataFrame:
+    """Return ``df`` hinted for broadcast when it has at most ``max_rows`` rows.
+
+    ``bounded_by`` names a table that ``df`` cannot outgrow (a filter,
+    projection or aggregate of it); checking that table instead lets several
+    derived sides share one check.
+    """
+    return F.broadcast(df) if within_rows(df if bounded_by is None else bounded_by, max_rows) else df

@@ -23,7 +23,7 @@ from ..operators.rollup import rollup_intervals as _rollup_intervals
 from ..functions.call_metrics import Regime
 from ..sources import tables
 from ..sources.storage import new_work_database
-from . import data_quality, fact_reports, mart_profiles, refresh
+from . import data_quality, estimates, fact_reports, forecasting, lob_suggestions, mart_profiles, refresh
 from . import rollup_views as views
 
 # Standard reporting window: a run over the newer formulas, reporting ent_client.
@@ -288,3 +288,27 @@ def distinct_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_split_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.window_split_difference(_mart(spark, tables_dir), _dim(spark, tables_dir), *FULL_SPAN)
+
+
+# ------------------------------------------------------------ estimates and models
+
+def approx_distinct_clients_by_lob_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_clients_by_lob_month(_fact(spark, tables_dir))
+
+
+def approx_asa_median_by_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_asa_median_by_queue(_fact(spark, tables_dir))
+
+
+def approx_heavy_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_heavy_clients(_mart(spark, tables_dir))
+
+
+def forecast_daily_offered_by_lob(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offered calls for the 28 days after each LOB's last fact day."""
+    return forecasting.forecast_daily_offered(_fact(spark, tables_dir))
+
+
+def unmapped_queue_lob_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested bucket for mart queues no LOB version maps over the whole mart span."""
+    return lob_suggestions.suggest_lob_for_unmapped_queues(_mart(spark, tables_dir), _dim(spark, tables_dir), *FULL_SPAN)

@@ -200,13 +200,16 @@ def _smooth_series(alpha: float):
     return smooth
 
 
-def daily_offered_series(fact: DataFrame) -> DataFrame:
-    """Offered calls per LOB for every calendar day from its first to its last day with rows.
+def daily_offered_series(fact: DataFrame, through=None) -> DataFrame:
+    """Offered calls per LOB for every calendar day from its first day with rows to its last.
 
+    With ``through`` (a date Column) every series runs to that day instead.
     Days without rows (or with only NULL offered) count as 0.
     """
     daily = fact.groupBy("lob", "row_date").agg(F.coalesce(F.sum("offered"), F.lit(0)).alias("offered"))
     spans = daily.groupBy("lob").agg(F.min("row_date").alias("_lo"), F.max("row_date").alias("_hi"))
+    if through is not None:
+        spans = spans.withColumn("_hi", through)
     calendar = spans.select(F.col("lob").alias("_lob"), F.explode(F.sequence("_lo", "_hi")).alias("_day"))
     on = calendar["_lob"].eqNullSafe(daily["lob"]) & (calendar["_day"] == daily["row_date"])
     joined = calendar.join(daily, on=on, how="left")

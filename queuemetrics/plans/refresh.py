@@ -19,6 +19,7 @@ from .. import config as C
 from ..functions.call_metrics import Regime
 from ..operators.enrich import reportable_rollup_rows
 from ..operators.fact import build_call_fact, build_call_fact_by_month, labelled_rollup
+from ..operators.rollup import freshness_stamp
 from ..schemas import FACT_SCHEMA, SUMMARY_COLUMNS, SUMMARY_KEYS, SUMMARY_MAXIMA, SUMMARY_SUMS
 from ..sources import sinks
 from ..sources.tables import in_day_range
@@ -80,29 +81,32 @@ def refresh_call_fact(
     return RefreshResult(window, fact_table, summary_table)
 
 
-def refresh_days(
+def refresh_day_set(
     mart: DataFrame,
     dim: DataFrame,
     fact_table: str,
     days: list[dt.date],
     use_original_client: bool = True,
     stamp: Optional[Column] = None,
-) -> list[RefreshResult]:
-    """Refresh the given days, one run per stretch of consecutive days."""
-    results = []
-    for lo, hi in consecutive_runs(sorted(set(days))):
-        results.append(refresh_call_fact(mart, dim, fact_table, C.RunWindow(lo, hi, use_original_client), stamp=stamp))
-    return results
-
-
-def consecutive_runs(days: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
-    runs: list[tuple[dt.date, dt.date]] = []
-    for d in days:
-        if runs and d == runs[-1][1] + dt.timedelta(days=1):
-            runs[-1] = (runs[-1][0], d)
-        else:
-            runs.append((d, d))
-    return runs
+) -> list[dt.date]:
+    """Rebuild just ``days`` of the fact, each as part of the run covering its calendar month.
+
+    One plan serves any set of days: rows take the regime and exceptions of
+    their month's run, which is how a monthly refresh cadence would have
+    written them. Days without reportable calls end up empty.
+    """
+    days = sorted(set(days))
+    if not days:
+        return days
+    spark = mart.sparkSession
+    sinks.create_day_table(spark, fact_table, FACT_SCHEMA)
+    stamp = freshness_stamp(mart) if stamp is None else stamp
+    picked = mart.where(F.col("row_date").isin(days))
+    fresh = build_call_fact_by_month(
+        picked, dim, days[0], days[-1], use_original_client, stamp, first_run_start=days[0].replace(day=1)
+    )
+    sinks.replace_days(fresh, fact_table, days)
+    return days
 
 
 def global_order_number(df: DataFrame, order: list[Column], name: str) -> DataFrame:

@@ -168,3 +168,20 @@ SUMMARY_COLUMNS = (
     "offered_abr_denominator", "abn_after_5sec", "ans_before_300sec",
     "transferred_calc", "abandoned_invite_time",
 )
+
+
+# The interval mart as delivered, in file order (used to read it as a stream).
+MART_STRING_ATTRIBUTES = (
+    "lob", "ent_client", "ent_clienttype", "ent_tfntype", "ent_toaddress", "cagtfn_ent_client",
+    "ent_consortium", "ent_contactconstituenttype", "ent_function", "ent_language", "ent_programcd",
+    "ent_subfunction", "orx_cagaccount", "orx_cagcarrier", "orx_caggroup", "interaction_type_code",
+    "ent_offshorerestrictflag", "media_name", "interaction_subtype_code", "ent_sector",
+    "cagtfn_ent_marketsegment",
+)
+MART_SCHEMA = T.StructType(
+    [T.StructField("row_date", D), T.StructField("interval_start", T.TimestampNTZType()), T.StructField("vq_name", S)]
+    + [T.StructField(c, S) for c in MART_STRING_ATTRIBUTES]
+    + [T.StructField("interaction_type_sk", L), T.StructField("group_combination_key", L)]
+    + [T.StructField(c, L) for c in MART_MEASURES]
+    + [T.StructField("loaded_at", T.TimestampNTZType())]
+)

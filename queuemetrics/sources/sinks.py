@@ -86,5 +86,34 @@ def replace_day_range(df: DataFrame, table: str, start, end, day_column: str = D
     insert_by_name(guard_day_range(df, start, end, day_column), table)
 
 
-def ordered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)
+def replace_days(df: DataFrame, table: str, days: Sequence[dt.date], day_column: str = DAY) -> None:
+    """Replace exactly ``days`` of ``table`` with the rows of ``df`` (days without rows end up empty)."""
+    spark = df.sparkSession
+    wanted = set(days)
+    drop_days(spark, table, [d for d in table_days(spark, table, day_column) if d in wanted], day_column)
+    listed = F.col(day_column).isin(sorted(wanted))
+    checked = F.when(listed, F.col(day_column)).otherwise(F.raise_error(F.lit("row outside the days being replaced")))
+    insert_by_name(df.withColumn(day_column, checked.cast("date")), table)
+
+
+def create_partitioned_table(spark: SparkSession, table: str, schema: T.StructType, partition_column: str) -> None:
+    """Create an empty Parquet table partitioned by ``partition_column``, unless it exists."""
+    create_day_table(spark, table, schema, partition_column)
+
+
+def overwrite_partitions(df: DataFrame, table: str, partition_column: str = DAY) -> None:
+    """Replace exactly the partitions of ``table`` that ``df`` has rows for (dynamic overwrite).
+
+    New files are written before old ones are replaced, so a failed write
+    leaves the previous partitions in place. Used where every partition to
+    replace has at least one new row, such as one stream batch.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, "static")
+    spark.conf.set(key, "dynamic")
+    try:
+        order = spark.table(table).columns
+        df.select(*order).hint("rebalance", partition_column).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
