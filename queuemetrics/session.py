@@ -19,6 +19,16 @@ BASE_CONF = {
 }
 
 
+# Settings for one-machine runs over small tables: keep several writers for
+# day-partitioned output instead of coalescing tiny shuffles into one task, and
+# list a table's day folders on the driver rather than with a Spark job. On a
+# cluster, large day partitions make Spark's defaults the right choice.
+LOCAL_CONF = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+}
+
+
 def local_session(
     app: str = "queuemetrics",
     cores: str = "*",
@@ -28,7 +38,7 @@ def local_session(
 ) -> SparkSession:
     """A local session; ``work_dir`` holds its warehouse and checkpoints when given."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
-    for key, value in BASE_CONF.items():
+    for key, value in {**BASE_CONF, **LOCAL_CONF}.items():
         builder = builder.config(key, value)
     builder = (
         builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -36,7 +36,7 @@ def create_day_table(spark: SparkSession, table: str, schema: T.StructType, day_
 
 def save_day_table(df: DataFrame, table: str, day_column: str = DAY) -> None:
     """Write ``df`` as a new day-partitioned Parquet table."""
-    df.write.format("parquet").partitionBy(day_column).saveAsTable(table)
+    df.hint("rebalance", day_column).write.format("parquet").partitionBy(day_column).saveAsTable(table)
 
 
 def table_days(spark: SparkSession, table: str, day_column: str = DAY) -> list[dt.date]:
