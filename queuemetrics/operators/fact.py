@@ -64,23 +64,31 @@ def fact_columns(regime: Regime, use_original_client: Union[bool, Column], stamp
     return cols
 
 
-def conform_fact(rows: DataFrame, regime: Regime, use_original_client: Union[bool, Column], stamp: Column) -> DataFrame:
-    """Project reportable rollup rows onto the 62 fact columns, in table order."""
+def conform_fact(
+    rows: DataFrame, regime: Regime, use_original_client: Union[bool, Column], stamp: Column, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Project reportable rollup rows onto the 62 fact columns, in table order, plus ``carry`` columns."""
     cols = fact_columns(regime, use_original_client, stamp)
-    return rows.select(*[cols[name].alias(name) for name in FACT_COLUMNS])
+    return rows.select(*[cols[name].alias(name) for name in FACT_COLUMNS], *carry)
 
 
-def distinct_fact_rows(fact: DataFrame, ignore_case: Sequence[str] = FACT_CASE_INSENSITIVE) -> DataFrame:
+def distinct_fact_rows(
+    fact: DataFrame, ignore_case: Sequence[str] = FACT_CASE_INSENSITIVE, count_as: Optional[str] = None
+) -> DataFrame:
     """Remove duplicate fact rows, comparing ``ignore_case`` columns case-insensitively.
 
     Rows equal up to the case of those columns collapse into one, which keeps
     the smallest spelling tuple so reruns are repeatable. NULLs compare equal.
+    With ``count_as``, each output row also says how many rows it stands for.
     """
     exact = [c for c in fact.columns if c not in ignore_case]
     keys = [F.col(c) for c in exact] + [F.lower(F.col(c)).alias(f"_ci_{c}") for c in ignore_case]
-    spelling = F.min(F.struct(*[F.col(c) for c in ignore_case])).alias("_spelling")
-    grouped = fact.groupBy(*keys).agg(spelling)
-    return grouped.select(*[F.col(f"_spelling.{c}").alias(c) if c in ignore_case else F.col(c) for c in fact.columns])
+    aggs = [F.min(F.struct(*[F.col(c) for c in ignore_case])).alias("_spelling")]
+    if count_as:
+        aggs.append(F.count(F.lit(1)).alias(count_as))
+    grouped = fact.groupBy(*keys).agg(*aggs)
+    out = [F.col(f"_spelling.{c}").alias(c) if c in ignore_case else F.col(c) for c in fact.columns]
+    return grouped.select(*out, *([count_as] if count_as else []))
 
 
 def scrub_fact_clients(fact: DataFrame) -> DataFrame:
@@ -100,10 +108,17 @@ def fact_from_labelled(
     use_original_client: Union[bool, Column],
     stamp: Column,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    carry: Sequence[str] = (),
+    count_as: Optional[str] = None,
 ) -> DataFrame:
-    """Admission, offered filter, projection, case-insensitive distinct and scrub."""
+    """Admission, offered filter, projection, case-insensitive distinct and scrub.
+
+    ``carry`` columns (such as a run label) pass through and keep runs apart in
+    the distinct; ``count_as`` adds how many reportable rows each fact row merges.
+    """
     rows = reportable_rollup_rows(labelled, dim, regime, run_start, broadcast_rows)
-    return scrub_fact_clients(distinct_fact_rows(conform_fact(rows, regime, use_original_client, stamp)))
+    conformed = conform_fact(rows, regime, use_original_client, stamp, carry)
+    return scrub_fact_clients(distinct_fact_rows(conformed, count_as=count_as))
 
 
 def labelled_rollup(mart: DataFrame, dim: DataFrame, start, end, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

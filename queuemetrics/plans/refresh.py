@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions.call_metrics import Regime
-from ..operators.enrich import reportable_rollup_rows
-from ..operators.fact import build_call_fact, build_call_fact_by_month, labelled_rollup
+from ..operators.fact import build_call_fact, build_call_fact_by_month, fact_from_labelled, labelled_rollup
 from ..operators.rollup import freshness_stamp
 from ..schemas import FACT_SCHEMA, SUMMARY_COLUMNS, SUMMARY_KEYS, SUMMARY_MAXIMA, SUMMARY_SUMS
 from ..sources import sinks
@@ -152,30 +151,40 @@ def plan_refresh_requests(requests: DataFrame, switch: dt.date = C.OFFERED_FORMU
 
 
 def distinct_loss_audit(mart: DataFrame, dim: DataFrame, window: C.RunWindow) -> DataFrame:
-    """Per day: offered calls before and after the final case-insensitive de-duplication."""
-    regime = Regime.for_window(window)
+    """Per day: offered calls before and after the final case-insensitive de-duplication.
+
+    One pass: the de-duplication counts the reportable rows each fact row
+    merges, so the offered total before it is the sum of offered x copies.
+    """
     labelled = labelled_rollup(mart, dim, window.start, window.end)
-    before = (
-        reportable_rollup_rows(labelled, dim, regime, F.lit(window.start))
-        .groupBy("row_date")
-        .agg(F.sum(regime.offered()).alias("before"))
+    fact = fact_from_labelled(
+        labelled, dim, Regime.for_window(window), F.lit(window.start), window.use_original_client,
+        freshness_stamp(mart), count_as="_copies",
+    )
+    per_day = fact.groupBy("row_date").agg(
+        F.sum(F.col("offered") * F.col("_copies")).alias("before"), F.sum("offered").alias("after")
     )
-    after = build_call_fact(mart, dim, window).groupBy("row_date").agg(F.sum("offered").alias("after"))
-    joined = before.join(after, "row_date", "left")
-    return joined.select("row_date", "before", "after", (F.col("before") - F.col("after")).alias("lost"))
+    return per_day.select("row_date", "before", "after", (F.col("before") - F.col("after")).alias("lost"))
 
 
 def window_split_difference(mart: DataFrame, dim: DataFrame, start, end, use_original_client: bool = True) -> DataFrame:
     """Days where one long refresh of ``[start, end]`` differs from month-by-month refreshes.
 
-    Both results come from one plan: the month-by-month fact evaluates each
-    row under the run that would cover its month.
+    One pass: every labelled rollup row is evaluated under both runs (the long
+    one starting on ``start`` and the one covering its month), with the run
+    label kept apart through the de-duplication.
     """
-    long_run = build_call_fact(mart, dim, C.RunWindow(start, end, use_original_client))
-    monthly = build_call_fact_by_month(mart, dim, start, end, use_original_client)
-    a = long_run.groupBy("row_date").agg(F.sum("offered").alias("long"))
-    b = monthly.groupBy("row_date").agg(F.sum("offered").alias("monthly"))
-    joined = a.join(b, "row_date", "full_outer")
-    return joined.where(~F.col("long").eqNullSafe(F.col("monthly"))).select(
+    labelled = labelled_rollup(mart, dim, start, end)
+    both = labelled.withColumn("_run", F.explode(F.array(F.lit("long"), F.lit("monthly"))))
+    month_start = F.greatest(F.trunc(F.col("row_date"), "month"), F.lit(start))
+    run_start = F.when(F.col("_run") == F.lit("long"), F.lit(start)).otherwise(month_start)
+    fact = fact_from_labelled(
+        both, dim, Regime.for_run_start(run_start), run_start, use_original_client, freshness_stamp(mart), carry=("_run",)
+    )
+    per_day = fact.groupBy("row_date").agg(
+        F.sum(F.when(F.col("_run") == F.lit("long"), F.col("offered"))).alias("long"),
+        F.sum(F.when(F.col("_run") == F.lit("monthly"), F.col("offered"))).alias("monthly"),
+    )
+    return per_day.where(~F.col("long").eqNullSafe(F.col("monthly"))).select(
         "row_date", "long", "monthly", (F.col("long") - F.col("monthly")).alias("difference")
     )
