@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Optional, Sequence, Union
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
@@ -79,16 +79,19 @@ def distinct_fact_rows(
 
     Rows equal up to the case of those columns collapse into one, which keeps
     the smallest spelling tuple so reruns are repeatable. NULLs compare equal.
-    With ``count_as``, each output row also says how many rows it stands for.
+    Written as "first row per group" over a window, which Spark limits to one
+    row per group within each task before the shuffle. With ``count_as``, each
+    output row also says how many rows it stands for.
     """
     exact = [c for c in fact.columns if c not in ignore_case]
-    keys = [F.col(c) for c in exact] + [F.lower(F.col(c)).alias(f"_ci_{c}") for c in ignore_case]
-    aggs = [F.min(F.struct(*[F.col(c) for c in ignore_case])).alias("_spelling")]
+    lowered = {f"_ci_{c}": F.lower(F.col(c)) for c in ignore_case}
+    group = Window.partitionBy(*exact, *lowered).orderBy(*[F.col(c).asc_nulls_first() for c in ignore_case])
+    ranked = fact.withColumns(lowered).withColumn("_pick", F.row_number().over(group))
     if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    grouped = fact.groupBy(*keys).agg(*aggs)
-    out = [F.col(f"_spelling.{c}").alias(c) if c in ignore_case else F.col(c) for c in fact.columns]
-    return grouped.select(*out, *([count_as] if count_as else []))
+        everything = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = ranked.withColumn(count_as, F.count(F.lit(1)).over(everything))
+    kept = ranked.where(F.col("_pick") == 1)
+    return kept.select(*fact.columns, *([count_as] if count_as else []))
 
 
 def scrub_fact_clients(fact: DataFrame) -> DataFrame:

@@ -16,6 +16,10 @@ BASE_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Building a 62-column plan calls thousands of column functions; recording the
+    # Python call site of each one (used only in error messages) costs a JVM round
+    # trip per call and several seconds per plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
