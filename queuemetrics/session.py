@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from typing import Optional
+from contextlib import contextmanager
+from typing import Iterator, Optional
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +57,25 @@ def local_session(
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+@contextmanager
+def small_data_settings(spark: SparkSession) -> Iterator[SparkSession]:
+    """Apply ``LOCAL_CONF`` to an existing session for a block, then restore it.
+
+    For one-machine runs over small tables inside a session someone else built.
+    Shuffles (including a stream's state partitions, fixed when the stream first
+    starts) are sized to the session's default parallelism.
+    """
+    settings = {**LOCAL_CONF, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield spark
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
