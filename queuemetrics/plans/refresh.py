@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..functions.call_metrics import Regime
 from ..operators.fact import build_call_fact, build_call_fact_by_month, fact_from_labelled, labelled_rollup
-from ..operators.rollup import freshness_stamp
+from ..functions.cleansing import scrub_client_name
+from ..operators.dimension import build_lob_map, dedupe_attributes, queue_exceptions
+from ..operators.rollup import freshness_stamp, rollup_intervals
 from ..schemas import FACT_SCHEMA, SUMMARY_COLUMNS, SUMMARY_KEYS, SUMMARY_MAXIMA, SUMMARY_SUMS
 from ..sources import sinks
 from ..sources.tables import in_day_range
@@ -108,6 +110,35 @@ def refresh_day_set(
     return days
 
 
+def scrub_clients_in_range(spark, fact_table: str, start, end) -> int:
+    """Scrub ``ent_client`` and ``or_ent_client`` of fact rows already in days ``start``..``end``.
+
+    Repairs days an audit finds still holding control characters or outer
+    spaces, without rebuilding them from the mart.
+    """
+    return sinks.update_day_range(
+        spark, fact_table, start, end, {c: scrub_client_name(c) for c in ("ent_client", "or_ent_client")}
+    )
+
+
+def register_stage_views(mart: DataFrame, dim: DataFrame, window: C.RunWindow, prefix: str = "") -> dict[str, DataFrame]:
+    """Register the refresh's intermediate tables as temporary views for inspection.
+
+    Views: ``distinct_attributes``, ``queue_exceptions``, ``daily_rollup`` and
+    ``lob_map`` (each name prefixed with ``prefix``). They stay lazy: a view is
+    computed only when queried.
+    """
+    stages = {
+        "distinct_attributes": dedupe_attributes(dim),
+        "queue_exceptions": queue_exceptions(dim, window.start),
+        "daily_rollup": rollup_intervals(mart, window.start, window.end),
+        "lob_map": build_lob_map(dim),
+    }
+    for name, df in stages.items():
+        df.createOrReplaceTempView(f"{prefix}{name}")
+    return stages
+
+
 def global_order_number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Number rows 1, 2, 3... in ``order`` without moving every row into one task.
 

@@ -96,6 +96,24 @@ def replace_days(df: DataFrame, table: str, days: Sequence[dt.date], day_column:
     insert_by_name(df.withColumn(day_column, checked.cast("date")), table)
 
 
+def update_day_range(
+    spark: SparkSession, table: str, start, end, assignments: dict, day_column: str = DAY
+) -> int:
+    """Rewrite columns of the rows in days ``start``..``end``; rows of other days are not touched.
+
+    ``assignments`` maps column names to Column expressions over the table's
+    columns. The updated days are checkpointed (cutting them off the table they
+    were read from) before they replace the old days. Returns the rows rewritten.
+    """
+    from .storage import ensure_checkpoint_dir, job_root
+
+    ensure_checkpoint_dir(spark, job_root(spark))
+    current = spark.table(table).where(F.col(day_column).between(F.lit(start), F.lit(end)))
+    updated = current.withColumns(assignments).checkpoint(eager=True)
+    replace_day_range(updated, table, start, end, day_column)
+    return updated.count()
+
+
 def create_partitioned_table(spark: SparkSession, table: str, schema: T.StructType, partition_column: str) -> None:
     """Create an empty Parquet table partitioned by ``partition_column``, unless it exists."""
     create_day_table(spark, table, schema, partition_column)

@@ -126,3 +126,21 @@ def test_global_order_number_matches_sorting(spark):
     df = spark.range(0, 5000, numPartitions=7).select(((F.col("id") * 7919) % 5000).alias("k"))
     numbered = global_order_number(df, [F.col("k")], "n").collect()
     assert sorted((r.k, r.n) for r in numbered) == [(k, k + 1) for k in range(5000)]
+
+
+def test_update_day_range_scrubs_only_its_days(spark, target):
+    from queuemetrics.plans.refresh import scrub_clients_in_range
+
+    assert scrub_clients_in_range(spark, target, D(2021, 3, 1), D(2021, 3, 2)) == 2
+    clients = {r.row_date: r.ent_client for r in spark.table(target).collect()}
+    assert clients == {D(2021, 2, 28): "Old\tName", D(2021, 3, 1): "OldName", D(2021, 3, 2): "OldName",
+                       D(2021, 3, 4): "Old\tName"}
+
+
+def test_stage_views_are_registered(spark):
+    from queuemetrics.plans.refresh import register_stage_views
+
+    stages = register_stage_views(mart(spark), dim_frame(spark, DIM), WINDOW, prefix="t_")
+    assert set(stages) == {"distinct_attributes", "queue_exceptions", "daily_rollup", "lob_map"}
+    assert spark.sql("SELECT count(*) FROM t_daily_rollup").first()[0] == 3
+    assert spark.sql("SELECT lobbucket FROM t_lob_map").first()[0] == "specialty"
