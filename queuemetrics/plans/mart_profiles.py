@@ -48,6 +48,7 @@ def interval_load_profile(mart: DataFrame) -> DataFrame:
     days = dated.select("row_date").distinct().groupBy(iso_weekday().alias("weekday")).agg(
         F.count(F.lit(1)).alias("days")
     )
+    # At most seven rows, one per weekday.
     profile = load.join(F.broadcast(days), "weekday")
     return profile.select(
         "weekday", "slot", "entered", "days", (F.col("entered").cast("double") / F.col("days")).alias("avg_entered")
@@ -88,28 +89,25 @@ def fact_to_mart_reconciliation(mart: DataFrame, fact: DataFrame) -> DataFrame:
 def client_name_variants(mart: DataFrame) -> DataFrame:
     """Client spellings grouped by their normalised key (scrubbed, trimmed, lower-cased).
 
-    ``interval_rows`` counts each mart row once even when both client columns
-    map to the key. A hot client is aggregated partially before the shuffle.
+    One scan: each row emits its two (key, spelling) pairs, weighted so the row
+    counts once per key even when both client columns map to it. Grouping by
+    (key, spelling) and then by key yields distinct spellings and rows, and both
+    aggregations combine partially before their shuffles, so a client holding a
+    large share of the rows costs one partial row per task.
     """
-    both = mart.select(
-        F.array(F.col("ent_client"), F.col("cagtfn_ent_client")).alias("raw"),
+    first_key, second_key = client_key("ent_client"), client_key("cagtfn_ent_client")
+    second_counts = ~(F.col("ent_client").isNotNull() & (second_key == first_key))
+    pairs = F.array(
+        F.struct(first_key.alias("client_key"), F.col("ent_client").alias("raw"), F.lit(1).alias("w")),
+        F.struct(second_key.alias("client_key"), F.col("cagtfn_ent_client").alias("raw"),
+                 F.coalesce(second_counts, F.lit(True)).cast("int").alias("w")),
     )
-    per_row = both.select(
-        F.array_distinct(F.transform("raw", lambda x: client_key(x))).alias("keys"),
-    ).select(F.explode("keys").alias("client_key"))
-    rows = per_row.where(is_countable_client("client_key")).groupBy("client_key").agg(
-        F.count(F.lit(1)).alias("interval_rows")
+    exploded = mart.select(F.explode(pairs).alias("p")).select("p.*")
+    kept = exploded.where(F.col("raw").isNotNull() & is_countable_client("client_key"))
+    per_spelling = kept.groupBy("client_key", "raw").agg(F.sum("w").alias("rows"))
+    return per_spelling.groupBy("client_key").agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("rows").cast("long").alias("interval_rows")
     )
-    raws = (
-        both.select(F.explode("raw").alias("raw"))
-        .where(F.col("raw").isNotNull())
-        .distinct()
-        .select("raw", client_key("raw").alias("client_key"))
-        .where(is_countable_client("client_key"))
-        .groupBy("client_key")
-        .agg(F.count(F.lit(1)).alias("spellings"))
-    )
-    return raws.join(rows, "client_key").select("client_key", "spellings", "interval_rows")
 
 
 def queue_activity_vs_dimension(mart: DataFrame, dim: DataFrame) -> DataFrame:

@@ -155,6 +155,7 @@ def global_order_number(df: DataFrame, order: list[Column], name: str) -> DataFr
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     )
+    # One row per partition of the sort.
     return (
         local.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int"))
