@@ -14,6 +14,7 @@ from typing import Optional
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import config as C
 from ..functions.call_metrics import Regime
@@ -41,9 +42,8 @@ def summarize_day(fact: DataFrame, start=None, end=None) -> DataFrame:
     return rows.groupBy(*SUMMARY_KEYS).agg(*aggs).select(*SUMMARY_COLUMNS)
 
 
-def summary_schema(fact_schema=FACT_SCHEMA):
-    from pyspark.sql import types as T
-
+def summary_schema(fact_schema: T.StructType = FACT_SCHEMA) -> T.StructType:
+    """Schema of the daily summary table, typed like the fact columns it aggregates."""
     by_name = {f.name: f.dataType for f in fact_schema.fields}
     return T.StructType([T.StructField(c, by_name[c], True) for c in SUMMARY_COLUMNS])
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from queuemetrics.functions import cleansing as cl
 from queuemetrics.functions.call_metrics import modified_abandoned
