@@ -21,6 +21,10 @@ BASE_CONF = {
     # Python call site of each one (used only in error messages) costs a JVM round
     # trip per call and several seconds per plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream state (one row per day and queue, kept for late rows of any age) lives
+    # in RocksDB on local disk rather than on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
