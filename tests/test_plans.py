@@ -30,3 +30,23 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001):
 def test_rollup_aggregates_partially_before_shuffle(spark, sf001):
     plan = plan_of(catalog.rollup_intervals(spark, sf001))
     assert "partial_sum" in plan and plan.count("Exchange") == 1
+
+
+PLAN_CHECKED = [
+    "rollup_intervals", "select_client_columns", "fill_unknown_attributes", "resolve_lob_segment",
+    "unmapped_queue_days", "queue_name_admission", "offered_regime_comparison", "build_lob_map",
+    "build_call_fact", "distinct_loss_audit", "window_split_difference", "top_abandon_queues_by_week",
+    "rolling_7day_offered_by_queue", "week_over_week_lob_change", "lob_share_by_month", "daily_anomaly_queues",
+    "smoothed_daily_offered", "peak_interval_by_queue", "interval_load_profile", "client_name_variants",
+    "queue_activity_vs_dimension", "overlapping_queue_versions", "dimension_validity_spans",
+    "plan_refresh_requests", "approx_distinct_clients_by_lob_month", "approx_asa_median_by_queue",
+    "approx_heavy_clients", "forecast_daily_offered_by_lob", "unmapped_queue_lob_classifier",
+]
+
+
+def test_no_query_pairs_rows_or_runs_row_at_a_time_python(spark, sf0001):
+    for name in PLAN_CHECKED:
+        plan = plan_of(getattr(catalog, name)(spark, sf0001))
+        assert "CartesianProduct" not in plan, name
+        assert "BroadcastNestedLoopJoin" not in plan, name
+        assert "BatchEvalPython" not in plan, name
