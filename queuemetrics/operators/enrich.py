@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,11 @@ from .sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 def assign_lob_versions(
-    rollup: DataFrame, lob_map: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS, bounded_by: DataFrame = None
+    rollup: DataFrame,
+    lob_map: DataFrame,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    bounded_by: DataFrame = None,
+    fits: Optional[bool] = None,
 ) -> DataFrame:
     """Left join each rollup row to every LOB-map version valid on its day.
 
@@ -30,6 +36,7 @@ def assign_lob_versions(
         ),
         broadcast_rows,
         bounded_by,
+        fits,
     )
     on = (F.col("vq_name") == F.col("_map_vq_name")) & F.col("row_date").between(
         F.col("_map_start"), F.col("_map_end")
@@ -42,6 +49,7 @@ def admit_queues(
     dim: DataFrame,
     run_start: Column,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    fits: Optional[bool] = None,
 ) -> DataFrame:
     """Keep rows whose queue passes the transfer/shared-IVR exclusion or is exempt.
 
@@ -53,6 +61,7 @@ def admit_queues(
         exception_expiry(dim).select(F.col("vq_name").alias("_exc_vq_name"), "exception_until"),
         broadcast_rows,
         bounded_by=dim,
+        fits=fits,
     )
     joined = rows.join(exempt_until, F.col("vq_name") == F.col("_exc_vq_name"), "left")
     exempt = F.coalesce(F.col("exception_until") >= run_start, F.lit(False))
@@ -70,9 +79,10 @@ def reportable_rollup_rows(
     regime: Regime,
     run_start: Column,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    fits: Optional[bool] = None,
 ) -> DataFrame:
     """LOB-labelled rollup rows that reach the fact: admitted queues with calls offered."""
-    return keep_offered(admit_queues(labelled, dim, run_start, broadcast_rows), regime)
+    return keep_offered(admit_queues(labelled, dim, run_start, broadcast_rows, fits), regime)
 
 
 def queue_admission(names: DataFrame, dim: DataFrame, start) -> DataFrame:

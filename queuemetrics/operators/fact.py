@@ -23,7 +23,7 @@ from ..schemas import FACT_CASE_INSENSITIVE, FACT_COLUMNS
 from .dimension import build_lob_map
 from .enrich import assign_lob_versions, reportable_rollup_rows
 from .rollup import freshness_stamp, rollup_intervals
-from .sizing import DEFAULT_BROADCAST_ROWS
+from .sizing import DEFAULT_BROADCAST_ROWS, within_rows
 
 UNKNOWN_FILLED = ("ent_consortium", "ent_function", "ent_language", "ent_programcd",
                   "orx_cagaccount", "orx_cagcarrier", "orx_caggroup")
@@ -113,20 +113,25 @@ def fact_from_labelled(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     carry: Sequence[str] = (),
     count_as: Optional[str] = None,
+    fits: Optional[bool] = None,
 ) -> DataFrame:
     """Admission, offered filter, projection, case-insensitive distinct and scrub.
 
     ``carry`` columns (such as a run label) pass through and keep runs apart in
     the distinct; ``count_as`` adds how many reportable rows each fact row merges.
     """
-    rows = reportable_rollup_rows(labelled, dim, regime, run_start, broadcast_rows)
+    rows = reportable_rollup_rows(labelled, dim, regime, run_start, broadcast_rows, fits)
     conformed = conform_fact(rows, regime, use_original_client, stamp, carry)
     return scrub_fact_clients(distinct_fact_rows(conformed, count_as=count_as))
 
 
-def labelled_rollup(mart: DataFrame, dim: DataFrame, start, end, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def labelled_rollup(
+    mart: DataFrame, dim: DataFrame, start, end, broadcast_rows: int = DEFAULT_BROADCAST_ROWS, fits: Optional[bool] = None
+) -> DataFrame:
     """The daily rollup of ``[start, end]`` with the LOB bucket of every valid version."""
-    return assign_lob_versions(rollup_intervals(mart, start, end), build_lob_map(dim), broadcast_rows, bounded_by=dim)
+    return assign_lob_versions(
+        rollup_intervals(mart, start, end), build_lob_map(dim), broadcast_rows, bounded_by=dim, fits=fits
+    )
 
 
 def build_call_fact(
@@ -142,9 +147,11 @@ def build_call_fact(
     anywhere, not only inside the window. Pass ``stamp`` to skip that lookup.
     """
     stamp = freshness_stamp(mart) if stamp is None else stamp
-    labelled = labelled_rollup(mart, dim, window.start, window.end, broadcast_rows)
+    fits = within_rows(dim, broadcast_rows)
+    labelled = labelled_rollup(mart, dim, window.start, window.end, broadcast_rows, fits)
     return fact_from_labelled(
-        labelled, dim, Regime.for_window(window), F.lit(window.start), window.use_original_client, stamp, broadcast_rows
+        labelled, dim, Regime.for_window(window), F.lit(window.start), window.use_original_client, stamp,
+        broadcast_rows, fits=fits,
     )
 
 
@@ -168,8 +175,10 @@ def build_call_fact_by_month(
     stamp = freshness_stamp(mart) if stamp is None else stamp
     floor = start if first_run_start is None else first_run_start
     run_start = F.greatest(F.trunc(F.col("row_date"), "month"), F.lit(floor))
-    labelled = labelled_rollup(mart, dim, start, end, broadcast_rows)
+    fits = within_rows(dim, broadcast_rows)
+    labelled = labelled_rollup(mart, dim, start, end, broadcast_rows, fits)
     return fact_from_labelled(
-        labelled, dim, Regime.for_run_start(run_start), run_start, use_original_client, stamp, broadcast_rows
+        labelled, dim, Regime.for_run_start(run_start), run_start, use_original_client, stamp, broadcast_rows,
+        fits=fits,
     )
 

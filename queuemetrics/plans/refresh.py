@@ -22,6 +22,7 @@ from ..operators.fact import build_call_fact, build_call_fact_by_month, fact_fro
 from ..functions.cleansing import scrub_client_name
 from ..operators.dimension import build_lob_map, dedupe_attributes, queue_exceptions
 from ..operators.rollup import freshness_stamp, rollup_intervals
+from ..operators.sizing import DEFAULT_BROADCAST_ROWS, within_rows
 from ..schemas import FACT_SCHEMA, SUMMARY_COLUMNS, SUMMARY_KEYS, SUMMARY_MAXIMA, SUMMARY_SUMS
 from ..sources import sinks
 from ..sources.tables import in_day_range
@@ -188,10 +189,11 @@ def distinct_loss_audit(mart: DataFrame, dim: DataFrame, window: C.RunWindow) ->
     One pass: the de-duplication counts the reportable rows each fact row
     merges, so the offered total before it is the sum of offered x copies.
     """
-    labelled = labelled_rollup(mart, dim, window.start, window.end)
+    fits = within_rows(dim, DEFAULT_BROADCAST_ROWS)
+    labelled = labelled_rollup(mart, dim, window.start, window.end, fits=fits)
     fact = fact_from_labelled(
         labelled, dim, Regime.for_window(window), F.lit(window.start), window.use_original_client,
-        freshness_stamp(mart), count_as="_copies",
+        freshness_stamp(mart), count_as="_copies", fits=fits,
     )
     per_day = fact.groupBy("row_date").agg(
         F.sum(F.col("offered") * F.col("_copies")).alias("before"), F.sum("offered").alias("after")
@@ -206,12 +208,14 @@ def window_split_difference(mart: DataFrame, dim: DataFrame, start, end, use_ori
     one starting on ``start`` and the one covering its month), with the run
     label kept apart through the de-duplication.
     """
-    labelled = labelled_rollup(mart, dim, start, end)
+    fits = within_rows(dim, DEFAULT_BROADCAST_ROWS)
+    labelled = labelled_rollup(mart, dim, start, end, fits=fits)
     both = labelled.withColumn("_run", F.explode(F.array(F.lit("long"), F.lit("monthly"))))
     month_start = F.greatest(F.trunc(F.col("row_date"), "month"), F.lit(start))
     run_start = F.when(F.col("_run") == F.lit("long"), F.lit(start)).otherwise(month_start)
     fact = fact_from_labelled(
-        both, dim, Regime.for_run_start(run_start), run_start, use_original_client, freshness_stamp(mart), carry=("_run",)
+        both, dim, Regime.for_run_start(run_start), run_start, use_original_client, freshness_stamp(mart),
+        carry=("_run",), fits=fits,
     )
     per_day = fact.groupBy("row_date").agg(
         F.sum(F.when(F.col("_run") == F.lit("long"), F.col("offered"))).alias("long"),
