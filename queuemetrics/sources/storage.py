@@ -1,12 +1,15 @@
 """Where jobs keep their own files: checkpoints, staging and work databases.
 
 The location comes from the session. A cluster names a shared folder in
-``spark.checkpoint.dir``; when that is unset (a laptop or a test) the session's
-warehouse folder is used instead. Nothing here ever deletes a folder.
+``spark.checkpoint.dir``; without one, jobs that stage data refuse to run there,
+because executors cannot see each other's local disks. A one-machine session (a
+laptop or a test) may leave it unset and uses its warehouse folder instead.
+Nothing here ever deletes a folder.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,6 +30,8 @@ def job_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
         root = f"{warehouse.rstrip('/')}/_queuemetrics"
     ensure_checkpoint_dir(spark, root)
