@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuemetrics.llm import byte_bpe, packing
-from queuemetrics.llm.common import staged
+from queuemetrics.llm import bloom_lm, byte_bpe, packing
+from queuemetrics.llm.common import in_fold, staged
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = docs.select("doc_id", F.explode(packing.token_pieces(F.col("text"), tokenizer)).alias("p")).select(
         "doc_id", "p.piece", "p.start", "p.length", F.crc32("p.ids").alias("ids_crc32"))
     return packing.pack(staged(pieces, "pieces"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents with a model learnt from those outside one of seven folds."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", in_fold(F.col("doc_id"), 7, 2))
+    return bloom_lm.score_texts(docs, "text", ~F.col("held_out"), ["doc_id", "held_out"])
