@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuemetrics.llm import bloom_lm, byte_bpe, packing
+from queuemetrics.llm import bloom_lm, byte_bpe, language_id, packing, quality
 from queuemetrics.llm.common import in_fold, staged
 
 
@@ -50,3 +50,25 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents with a model learnt from those outside one of seven folds."""
     docs = _table(spark, tables_dir, "documents").withColumn("held_out", in_fold(F.col("doc_id"), 7, 2))
     return bloom_lm.score_texts(docs, "text", ~F.col("held_out"), ["doc_id", "held_out"])
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of all documents, learnt from those outside one of four folds."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", in_fold(F.col("doc_id"), 4, 2))
+    model = language_id.learn_languages(docs.where(~F.col("held_out")), "text", "lang")
+    found = docs.select("doc_id", "held_out", language_id.identify(F.col("text"), model).alias("l"))
+    return found.select("doc_id", "held_out", F.col("l.language").alias("lang_pred"), "l.score", "l.ambiguous")
+
+
+def acceptable_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled documents: 1 for good quality without toxic language, else 0."""
+    good = (F.col("quality") == 1) & ~F.coalesce(F.col("toxic") == 1, F.lit(False))
+    return _table(spark, tables_dir, "labels").select("doc_id", good.cast("int").alias("label"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of all documents, and whether each is fit for training."""
+    docs = _table(spark, tables_dir, "documents")
+    model = quality.learn_quality(docs, acceptable_labels(spark, tables_dir))
+    scored = docs.select("doc_id", quality.quality_score(F.col("text"), F.col("source"), F.col("lang"), model).alias("quality_score"))
+    return scored.withColumn("kept", F.col("quality_score") >= quality.KEEP_FROM)
