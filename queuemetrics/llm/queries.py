@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuemetrics.llm import bloom_lm, byte_bpe, language_id, packing, quality
+from queuemetrics.llm import bloom_lm, byte_bpe, language_id, packing, page_text, quality
 from queuemetrics.llm.common import in_fold, staged
 
 
@@ -72,3 +72,20 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.learn_quality(docs, acceptable_labels(spark, tables_dir))
     scored = docs.select("doc_id", quality.quality_score(F.col("text"), F.col("source"), F.col("lang"), model).alias("quality_score"))
     return scored.withColumn("kept", F.col("quality_score") >= quality.KEEP_FROM)
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of all pages.
+
+    A page's address ends in the id of the document that it shows, so documents tell
+    the true text of a sample of pages, from which the weights are learnt.
+    """
+    pages = _table(spark, tables_dir, "pages")
+    shown = F.regexp_extract("url", r"/(\d+)(?:\.html|/)?(?:[?#].*)?$", 1).try_cast("long")
+    sample = staged(pages.select("html", shown.alias("doc_id")).dropna().orderBy(F.xxhash64("html")).limit(
+        page_text.LABELLED_PAGES), "labelled-pages")
+    ids = F.broadcast(sample.select("doc_id").distinct())
+    known = _table(spark, tables_dir, "documents").select("doc_id", "text").join(ids, "doc_id")
+    weights = page_text.learn_weights(sample.join(known, "doc_id"), "html", "text")
+    found = pages.select("page_id", "url", page_text.extract_text(F.col("html"), weights).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
