@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuemetrics.llm import bloom_lm, byte_bpe, language_id, packing, page_text, quality
+from queuemetrics.llm import bloom_lm, byte_bpe, language_id, packing, page_text, quality, vector_dedup, vector_search
 from queuemetrics.llm.common import in_fold, staged
+from queuemetrics.llm.vectors import usable_vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -89,3 +90,17 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = page_text.learn_weights(sample.join(known, "doc_id"), "html", "text")
     found = pages.select("page_id", "url", page_text.extract_text(F.col("html"), weights).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 rows most like every twentieth vector, by whole-number inner product."""
+    vectors = usable_vectors(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    whole = vectors.withColumn("vector", F.transform("vector", lambda x: F.floor(64 * x).cast("double")))
+    best = vector_search.top_k(whole, F.col("id") % 20 == 0, 20)
+    return best.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of 0.9 or more."""
+    found = vector_dedup.near_duplicates(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", 0.9)
+    return found.withColumnsRenamed({"id": "vec_id"})
