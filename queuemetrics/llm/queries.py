@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuemetrics.llm import bloom_lm, byte_bpe, language_id, packing, page_text, quality, vector_dedup, vector_search
+from queuemetrics.llm import bloom_lm, byte_bpe, language_id, ngram_join, packing, page_text, quality, vector_dedup, vector_search
 from queuemetrics.llm.common import in_fold, staged
 from queuemetrics.llm.vectors import usable_vectors
 
@@ -104,3 +104,9 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors linked by a cosine of 0.9 or more."""
     found = vector_dedup.near_duplicates(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", 0.9)
     return found.withColumnsRenamed({"id": "vec_id"})
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of documents that share at least 0.8 of their five-word n-grams."""
+    found = ngram_join.similar_texts(_table(spark, tables_dir, "documents"), "doc_id", "text")
+    return found.select(F.col("id").alias("doc_id"), "class_id", "n_links")
