@@ -204,3 +204,13 @@ def similar_texts(docs: DataFrame, id: str, text: str, words: int = WORDS, simil
 def row_key(id: str, text: str) -> Column:
     """Names a row by a hash of its id and text."""
     return F.xxhash64(F.col(id), F.col(text))
+
+
+def keep_one(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """``docs`` with only the document of the smallest id of each class of similar texts.
+
+    Documents that are similar to no other stay. Of rows with the same id and text one stays.
+    """
+    found = similar_texts(docs, id, text)
+    kept = found.where("row_key = kept_key").select(F.col("row_key").alias("__key")).distinct()
+    return docs.withColumn("__key", row_key(id, text)).join(kept, "__key").dropDuplicates(["__key"]).select(*docs.columns)

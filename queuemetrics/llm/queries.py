@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuemetrics.llm import bloom_lm, byte_bpe, language_id, ngram_join, packing, page_text, quality, vector_dedup, vector_search
+from queuemetrics.llm import bloom_lm, byte_bpe, language_id, ngram_join, packing, page_text, quality, repeated_passages, vector_dedup, vector_search
 from queuemetrics.llm.common import in_fold, staged
 from queuemetrics.llm.vectors import usable_vectors
 
@@ -20,14 +20,14 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def _tokenizer_file(name: str) -> bytes:
+def tokenizer_file(name: str) -> bytes:
     """A vocabulary file of the folder that TOKENIZER_DIR names, read on the driver."""
     return byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode the ids again."""
-    ranks = _tokenizer_file("byte_bpe_50k.tiktoken")
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     docs = _table(spark, tables_dir, "documents")
     ids = docs.select("doc_id", byte_bpe.encode_text(F.col("text"), ranks).alias("ids"))
     return ids.select(
@@ -40,7 +40,7 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
-    tokenizer = _tokenizer_file("word_bpe_49k.json")
+    tokenizer = tokenizer_file("word_bpe_49k.json")
     docs = _table(spark, tables_dir, "documents")
     pieces = docs.select("doc_id", F.explode(packing.token_pieces(F.col("text"), tokenizer)).alias("p")).select(
         "doc_id", "p.piece", "p.start", "p.length", F.crc32("p.ids").alias("ids_crc32"))
@@ -110,3 +110,20 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes of documents that share at least 0.8 of their five-word n-grams."""
     found = ngram_join.similar_texts(_table(spark, tables_dir, "documents"), "doc_id", "text")
     return found.select(F.col("id").alias("doc_id"), "class_id", "n_links")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of all documents without passages of 400 bytes that occur again."""
+    docs = _table(spark, tables_dir, "documents")
+    found = repeated_passages.repeated_spans(docs, "text")
+    cut = found.select(
+        "text_key", F.size("spans").cast("long").alias("n_spans"),
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.sha2(repeated_passages.without_spans(F.col("data"), F.col("spans")), 256).alias("kept_sha256"))
+    text = F.coalesce("text", F.lit(""))
+    given = docs.select("doc_id", repeated_passages.text_key(F.col("text")).alias("text_key"),
+                        F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole_sha256"))
+    none = F.lit(0).cast("long")
+    return given.join(cut, "text_key", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
+        F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))
