@@ -33,26 +33,63 @@ END_ID = 1
 GROUP_PIECES = 20_000
 HANDED_ON = 1 / 8
 MAX_WORDS = 500_000
+# Pieces of the emptier bin that an exchange chooses from, smallest first.
+OFFERED = 40
+
+
+# Byte-level vocabularies write these bytes, which have no visible character, as U+0100 and on.
+_UNSEEN = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordIds(dict):
-    """Packed little-endian 32-bit ids of each white-space separated word."""
+    """Packed little-endian 32-bit ids of each white-space separated word.
+
+    A full table starts anew but takes over what is still in use from the one before.
+    """
 
     def __init__(self, tokenizer_json: bytes):
         super().__init__()
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
+        self.model = self.tokenizer.model
+        self.before: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
+        ids = self.before.get(word)
+        if ids is None:
+            ids = self._encode(word)
         if len(self) >= MAX_WORDS:
+            self.before = dict(self)
             self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if len(word) < 100:
             self[word] = ids
         return ids
 
+    def _encode(self, word: str) -> bytes:
+        # A word of Latin letters, perhaps before a full stop or comma, is one piece for
+        # the model and needs none of the tokenizer's own preparation.
+        latin = max(word) < "\u0100"
+        if latin and word[-1] in ".," and word[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        if latin and word.isalpha():
+            lower = word.lower()
+            if lower != word:
+                return self[lower]
+            ids = [token.id for token in self.model.tokenize(word.encode("utf-8").decode("latin-1").translate(_UNSEEN))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4").tobytes()
+
+
+def _words(text: str) -> list[str]:
+    """What white space separates; the tokenizer drops it, and none of its tokens spans it.
+
+    Four control characters are white space to ``str.split`` but not to the tokenizer.
+    """
+    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+        return re.findall(r"[^ \t\n\r]+", text)
+    return text.split()
+
 
-# The tokenizer drops white space, and none of its tokens spans it.
-_words = re.compile(r"[^ \t\n\r]+").findall
 _loaded: dict[bytes, WordIds] = {}
 
 
@@ -116,8 +153,9 @@ class Bins:
     def _exchange(self, fuller: int, emptier: int) -> bool:
         """The exchange that fills ``fuller`` most: a move, one for one, or two for one."""
         room = self.free[fuller]
-        ours, theirs = self.items[fuller], self.items[emptier]
         size = self.sizes
+        ours = self.items[fuller]
+        theirs = sorted(self.items[emptier], key=size.__getitem__)[:OFFERED]
         offers = [(size[a], (a,)) for a in theirs]
         offers += [(size[a] + size[b], (a, b)) for i, a in enumerate(theirs) for b in theirs[i + 1:]]
         offers.sort()
@@ -130,7 +168,7 @@ class Bins:
         if not gain:
             return False
         self.items[fuller] = [i for i in ours if i not in given] + list(taken)
-        self.items[emptier] = [i for i in theirs if i not in taken] + list(given)
+        self.items[emptier] = [i for i in self.items[emptier] if i not in taken] + list(given)
         self.free[fuller] -= gain
         self.free[emptier] += gain
         return True
