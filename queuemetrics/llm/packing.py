@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-import zlib
 from bisect import bisect_left, insort
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -67,17 +67,19 @@ class WordIds(dict):
     def _encode(self, word: str) -> bytes:
         # A word of Latin letters, perhaps before a full stop or comma, is one piece for
         # the model and needs none of the tokenizer's own preparation.
-        latin = max(word) < "\u0100"
+        plain = word.isascii()
+        latin = plain or max(word) < "\u0100"
         if latin and word[-1] in ".," and word[:-1].isalpha():
             return self[word[:-1]] + self[word[-1]]
         if latin and word.isalpha():
             lower = word.lower()
             if lower != word:
                 return self[lower]
-            ids = [token.id for token in self.model.tokenize(word.encode("utf-8").decode("latin-1").translate(_UNSEEN))]
+            seen = word if plain else word.encode("utf-8").decode("latin-1").translate(_UNSEEN)
+            ids = [token.id for token in self.model.tokenize(seen)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        return pack_ids(f"<{len(ids)}I", *ids)
 
 
 def _words(text: str) -> list[str]:
