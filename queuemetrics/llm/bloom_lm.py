@@ -37,7 +37,7 @@ STRENGTH = 500.0
 BITS_PER_EVENT = 8
 PROBES = 4
 LEVELS = 48
-BATCH_TOKENS = 4_000_000
+BATCH_TOKENS = 1_500_000
 RUN_TOKENS = 200_000
 GROUP_BYTES = 16 << 20
 

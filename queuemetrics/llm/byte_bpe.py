@@ -29,14 +29,14 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column
 
-from queuemetrics.llm.common import list_array, once, texts_of
+from queuemetrics.llm.common import RecentTable, list_array, once, texts_of
 
 # The split pattern that belongs to the published rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# What a worker keeps in memory; a full table is emptied and fills again.
-MAX_STATES = 300_000
-MAX_MATCHES = 800_000
+# What a worker keeps in memory.
+MAX_STATES = 200_000
+MAX_MATCHES = 250_000
 DECODE_BLOCK = 65_536
 
 
@@ -178,30 +178,15 @@ class MergeTransducer:
         return tuple(out)
 
 
-class Matches(dict):
-    """Ids of matches seen so far; a new match runs through the transducer."""
-
-    def __init__(self, transducer: MergeTransducer):
-        super().__init__()
-        self.transducer = transducer
-
-    def __missing__(self, match: str) -> tuple[int, ...]:
-        if len(self) >= MAX_MATCHES:
-            self.clear()
-        ids = self.transducer.encode(match.encode("utf-8"))
-        if len(match) < 100:
-            self[match] = ids
-        return ids
-
-
 class ByteBpe:
     """Encoder and decoder for one rank file (lines of base64 token and rank)."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         pairs = (line.split() for line in rank_file.splitlines() if line.strip())
         ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.matches = Matches(MergeTransducer(ranks))
-        self.tokens = self.matches.transducer.tokens
+        self.transducer = MergeTransducer(ranks)
+        self.tokens = self.transducer.tokens
+        self.matches = RecentTable(lambda match: self.transducer.encode(match.encode("utf-8")), MAX_MATCHES)
         self.find = regex.compile(pattern).findall
 
     def encode(self, text: str) -> np.ndarray:

@@ -66,14 +66,32 @@ def once(function, kind: str):
     return F.arrow_udf(function, kind).asNondeterministic()
 
 
+class RecentTable(dict):
+    """Results by key, computed when first asked for, in bounded memory.
+
+    When it holds ``most`` entries a new table is begun; what is asked for again is taken
+    over from the last one, so frequent keys are not computed anew.
+    """
+
+    def __init__(self, compute, most: int):
+        super().__init__()
+        self.compute, self.most, self.last = compute, most, {}
+
+    def __missing__(self, key: str):
+        value = self.last.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.most:
+            self.last = dict(self)
+            self.clear()
+        # Long keys seldom come again.
+        if len(key) < 100:
+            self[key] = value
+        return value
+
+
 def list_array(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.Array:
     """An Arrow list column from all elements in a row and the length of each list."""
     offsets = np.zeros(len(lengths) + 1, dtype=np.int32)
     np.cumsum(lengths, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=kind))
-
-
-def list_lengths(column: pa.Array) -> np.ndarray:
-    """Length of each list in an Arrow list column, 0 for nulls."""
-    return np.diff(column.offsets.to_numpy(zero_copy_only=False)) if column.null_count == 0 else np.array(
-        [0 if v is None else v for v in pa.compute.list_value_length(column).to_pylist()], dtype=np.int64)

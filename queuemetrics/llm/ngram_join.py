@@ -89,7 +89,7 @@ def _signatures(text: Column, words: int, bands: int, rows: int) -> Column:
         empty = np.array([not len(s) for s in sets], dtype=bool)
         whole = np.array([xxh3_64_intdigest(s.tobytes()) for s in sets], dtype=np.uint64).view(np.int64)
         return pa.StructArray.from_arrays([
-            pa.array(whole, mask=empty), list_array(hashes.view(np.int64).ravel(), np.where(empty, bands, bands), pa.int64())],
+            pa.array(whole, mask=empty), list_array(hashes.view(np.int64).ravel(), np.full(len(sets), bands), pa.int64())],
             names=["set", "bands"])
 
     return once(sign, "struct<set:bigint,bands:array<bigint>>")(text)

@@ -25,14 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from queuemetrics.llm.common import groups_for, once, staged, texts_of
+from queuemetrics.llm.common import RecentTable, groups_for, once, staged, texts_of
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 # Pieces a group packs at once, and the share it may hand on to the next pass.
 GROUP_PIECES = 20_000
 HANDED_ON = 1 / 8
-MAX_WORDS = 500_000
+MAX_WORDS = 200_000
 # Pieces of the emptier bin that an exchange chooses from, smallest first.
 OFFERED = 40
 
@@ -41,28 +41,13 @@ OFFERED = 40
 _UNSEEN = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
-class WordIds(dict):
-    """Packed little-endian 32-bit ids of each white-space separated word.
-
-    A full table starts anew but takes over what is still in use from the one before.
-    """
+class WordIds(RecentTable):
+    """Packed little-endian 32-bit ids of each white-space separated word."""
 
     def __init__(self, tokenizer_json: bytes):
-        super().__init__()
+        super().__init__(self._encode, MAX_WORDS)
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self.model = self.tokenizer.model
-        self.before: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.before.get(word)
-        if ids is None:
-            ids = self._encode(word)
-        if len(self) >= MAX_WORDS:
-            self.before = dict(self)
-            self.clear()
-        if len(word) < 100:
-            self[word] = ids
-        return ids
 
     def _encode(self, word: str) -> bytes:
         # A word of Latin letters, perhaps before a full stop or comma, is one piece for

@@ -143,7 +143,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
         "id", "label", _features(F.col("text"), F.col("source"), F.col("language")).alias("f"))
     rows = sample.select("id", "label", "f.*").toArrow().sort_by("id")
     label = rows.column("label").to_numpy()
-    views = [[np.asarray(r, dtype=np.int32) for r in rows.column(c).to_pylist()] for c in ("content", "metadata")]
+    held = [rows.column(c).combine_chunks() for c in ("content", "metadata")]
+    views = [np.split(v.flatten().to_numpy(), v.offsets.to_numpy()[1:-1] - v.offsets[0].as_py()) if len(v) else [] for v in held]
 
     given = np.flatnonzero(label >= 0)
     held, seen = given[::4], np.setdiff1d(given, given[::4])

@@ -32,7 +32,7 @@ from queuemetrics.llm.common import groups_for, mix, once, staged
 LENGTH = 400
 RANGE_SUFFIXES = 20_000
 SPLIT_SAMPLE = 5_000
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
