@@ -311,4 +311,6 @@ def forecast_daily_offered_by_lob(spark: SparkSession, tables_dir: str) -> DataF
 
 def unmapped_queue_lob_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suggested bucket for mart queues no LOB version maps over the whole mart span."""
-    return lob_suggestions.suggest_lob_for_unmapped_queues(_mart(spark, tables_dir), _dim(spark, tables_dir), *FULL_SPAN)
+    mart = _mart(spark, tables_dir)
+    first, last = mart.agg(F.min("row_date"), F.max("row_date")).first()
+    return lob_suggestions.suggest_lob_for_unmapped_queues(mart, _dim(spark, tables_dir), first, last)

@@ -96,7 +96,7 @@ def top_abandon_queues_by_week(fact: DataFrame, k: int = 5) -> DataFrame:
     weekly = (
         fact.groupBy(week_of().alias("week_start"), "vq_name")
         .agg(F.sum("abncalls").alias("abncalls"))
-        .where(F.col("abncalls") > 0)
+        .where(F.col("abncalls") != 0)
     )
     return top_ranked(weekly, "week_start", "abncalls", k).select("week_start", "vq_name", "abncalls", "rank")
 
@@ -172,13 +172,16 @@ def daily_anomaly_queues(fact: DataFrame, lookback_days: int = 28, threshold: fl
     n = float(lookback_days)
     s1 = F.coalesce(F.sum("offered").over(trailing), F.lit(0))
     s2 = F.coalesce(F.sum(F.col("offered") * F.col("offered")).over(trailing), F.lit(0))
+    # Subtracted as decimals: equal daily volumes must give a deviation of exactly 0.
+    exact = lambda x: x.cast("decimal(19,0)")
+    spread = F.lit(lookback_days).cast("decimal(19,0)") * exact(s2) - exact(s1) * exact(s1)
     stats = daily.select(
         "vq_name",
         "row_date",
         "offered",
         F.min("row_date").over(by_queue).alias("_first"),
         (s1.cast("double") / n).alias("mean"),
-        F.sqrt(F.greatest((F.lit(n) * s2.cast("double") - s1.cast("double") * s1.cast("double")), F.lit(0.0)) / (n * n)).alias("sd"),
+        F.sqrt(F.greatest(spread.cast("double"), F.lit(0.0)) / (n * n)).alias("sd"),
     )
     eligible = stats.where(F.datediff(F.col("row_date"), F.col("_first")) >= lookback_days)
     scored = eligible.withColumn("z", (F.col("offered") - F.col("mean")) / F.col("sd"))

@@ -140,27 +140,22 @@ def register_stage_views(mart: DataFrame, dim: DataFrame, window: C.RunWindow, p
     return stages
 
 
-def global_order_number(df: DataFrame, order: list[Column], name: str) -> DataFrame:
-    """Number rows 1, 2, 3... in ``order`` without moving every row into one task.
+def number_by_time(df: DataFrame, time: str, tie: str, name: str) -> DataFrame:
+    """Number rows 1, 2, 3... by ``time`` (nulls first) and ``tie`` without moving all into one task.
 
-    The data is range-partitioned by the sort, each partition numbers its own
-    rows, and a per-partition offset (one small row per partition) makes the
-    numbers global.
+    Each day's rows are numbered on their own and follow the rows of all earlier
+    days. The running count of days has one row per calendar day.
     """
-    sorted_df = df.sort(*order).withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    )
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
-    # One row per partition of the sort.
+    dated = df.withColumn("_day", F.to_date(time))
+    days = dated.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = days.select(F.col("_day").alias("_of"), F.coalesce(earlier, F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_day").orderBy(time, tie))
     return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int"))
-        .drop("_part", "_local", "_offset")
+        dated.withColumn("_within", within)
+        .join(F.broadcast(offsets), F.col("_day").eqNullSafe(F.col("_of")))
+        .withColumn(name, (F.col("_offset") + F.col("_within")).cast("int"))
+        .drop("_day", "_of", "_within", "_offset")
     )
 
 
@@ -171,9 +166,7 @@ def plan_refresh_requests(requests: DataFrame, switch: dt.date = C.OFFERED_FORMU
         F.lit(False),
     )
     flagged = requests.withColumn("accepted", ok)
-    accepted = global_order_number(
-        flagged.where(F.col("accepted")), [F.col("requested_at"), F.col("request_id")], "run_order"
-    )
+    accepted = number_by_time(flagged.where(F.col("accepted")), "requested_at", "request_id", "run_order")
     rejected = flagged.where(~F.col("accepted")).withColumn("run_order", F.lit(None).cast("int"))
     return accepted.unionByName(rejected).select(
         "request_id",

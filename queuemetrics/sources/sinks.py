@@ -2,11 +2,12 @@
 
 A refresh replaces every day of its window: days the new data covers get the
 new rows, and days it does not cover end up empty, exactly as a delete followed
-by an insert would leave them. Plain Parquet tables cannot delete rows, so the
-days in range are dropped as partitions (Spark removes a managed table's
-partition data itself) and the new rows are appended. Rerunning a window gives
-the same table. The replacement is not atomic across days and assumes one
-writer per table, which is how a scheduled refresh runs.
+by an insert would leave them. The new rows are computed and stored first; only
+then are the days they cover overwritten and the other days of the window dropped
+as partitions (Spark removes a managed table's partition data itself). A refresh
+that fails while computing leaves the table as it was, and rerunning a window gives
+the same table. The replacement is not atomic across days and assumes one writer
+per table, which is how a scheduled refresh runs.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .storage import new_job_dir
+
 DAY = "row_date"
 _DROP_BATCH = 400
 
@@ -68,32 +71,35 @@ def guard_day_range(df: DataFrame, start, end, day_column: str = DAY) -> DataFra
     return df.withColumn(day_column, checked.cast("date"))
 
 
-def insert_by_name(df: DataFrame, table: str) -> None:
-    """Append ``df`` to ``table``, matching columns by name (partition column last)."""
-    order = df.sparkSession.table(table).columns
-    df.select(*order).hint("rebalance", DAY if DAY in order else order[-1]).write.insertInto(table)
-
+def _swap_in(df: DataFrame, table: str, old_days: Iterable[dt.date], day_column: str) -> DataFrame:
+    """Store ``df``, overwrite the days it covers and drop those of ``old_days`` it lacks.
 
-def replace_day_range(df: DataFrame, table: str, start, end, day_column: str = DAY) -> None:
-    """Replace days ``start``..``end`` of ``table`` with the rows of ``df``.
-
-    ``df`` must not read ``table`` itself: the old days are dropped before the
-    new rows are computed and appended.
+    Returns the stored rows. ``df`` may read ``table``: it is computed before any day changes.
     """
     spark = df.sparkSession
-    stale = [d for d in table_days(spark, table, day_column) if start <= d <= end]
-    drop_days(spark, table, stale, day_column)
-    insert_by_name(guard_day_range(df, start, end, day_column), table)
+    path = new_job_dir(spark, "replacement")
+    df.write.parquet(path)
+    fresh = spark.read.schema(df.schema).parquet(path)
+    covered = {row[0] for row in fresh.select(day_column).distinct().collect()}
+    if covered:
+        overwrite_partitions(fresh, table, day_column)
+    drop_days(spark, table, [d for d in old_days if d not in covered], day_column)
+    return fresh
+
+
+def replace_day_range(df: DataFrame, table: str, start, end, day_column: str = DAY) -> DataFrame:
+    """Replace days ``start``..``end`` of ``table`` with the rows of ``df``; returns them as stored."""
+    old = [d for d in table_days(df.sparkSession, table, day_column) if start <= d <= end]
+    return _swap_in(guard_day_range(df, start, end, day_column), table, old, day_column)
 
 
 def replace_days(df: DataFrame, table: str, days: Sequence[dt.date], day_column: str = DAY) -> None:
     """Replace exactly ``days`` of ``table`` with the rows of ``df`` (days without rows end up empty)."""
-    spark = df.sparkSession
     wanted = set(days)
-    drop_days(spark, table, [d for d in table_days(spark, table, day_column) if d in wanted], day_column)
+    old = [d for d in table_days(df.sparkSession, table, day_column) if d in wanted]
     listed = F.col(day_column).isin(sorted(wanted))
     checked = F.when(listed, F.col(day_column)).otherwise(F.raise_error(F.lit("row outside the days being replaced")))
-    insert_by_name(df.withColumn(day_column, checked.cast("date")), table)
+    _swap_in(df.withColumn(day_column, checked.cast("date")), table, old, day_column)
 
 
 def update_day_range(
@@ -102,16 +108,10 @@ def update_day_range(
     """Rewrite columns of the rows in days ``start``..``end``; rows of other days are not touched.
 
     ``assignments`` maps column names to Column expressions over the table's
-    columns. The updated days are checkpointed (cutting them off the table they
-    were read from) before they replace the old days. Returns the rows rewritten.
+    columns. Returns the rows rewritten.
     """
-    from .storage import ensure_checkpoint_dir, job_root
-
-    ensure_checkpoint_dir(spark, job_root(spark))
     current = spark.table(table).where(F.col(day_column).between(F.lit(start), F.lit(end)))
-    updated = current.withColumns(assignments).checkpoint(eager=True)
-    replace_day_range(updated, table, start, end, day_column)
-    return updated.count()
+    return replace_day_range(current.withColumns(assignments), table, start, end, day_column).count()
 
 
 def create_partitioned_table(spark: SparkSession, table: str, schema: T.StructType, partition_column: str) -> None:

@@ -105,18 +105,26 @@ def start_daily_queue_totals(
     return _start(totals, merge_day_totals(target_table), checkpoint, "update", processing_time)
 
 
-def _with_batch(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+def _with_batch(df: DataFrame, stream: str, batch_id: int) -> DataFrame:
+    """Add the batch's partition key: a hash of the stream and its batch number.
 
+    Batch numbers restart with every new checkpoint, so on their own they would make
+    one stream overwrite the batches of another.
+    """
+    return df.withColumn("batch_id", F.xxhash64(F.lit(stream), F.lit(batch_id)))
 
-def split_batch(clean_table: str, quarantine_table: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function: clean rows and failing rows become this batch's partition of each table."""
+
+def split_batch(clean_table: str, quarantine_table: str, stream: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function: clean rows and failing rows become this batch's partition of each table.
+
+    ``stream`` names the stream across restarts: the location of its checkpoint.
+    """
 
     def split(batch: DataFrame, batch_id: int) -> None:
         flagged = flag_interval_rows(batch).persist()
         try:
-            sinks.overwrite_partitions(_with_batch(clean_interval_rows(flagged), batch_id), clean_table, "batch_id")
-            sinks.overwrite_partitions(_with_batch(quarantined_interval_rows(flagged), batch_id), quarantine_table, "batch_id")
+            sinks.overwrite_partitions(_with_batch(clean_interval_rows(flagged), stream, batch_id), clean_table, "batch_id")
+            sinks.overwrite_partitions(_with_batch(quarantined_interval_rows(flagged), stream, batch_id), quarantine_table, "batch_id")
         finally:
             flagged.unpersist()
 
@@ -143,7 +151,7 @@ def start_interval_quarantine(
         "batch_id",
     )
     stream = interval_stream(spark, landing_dir, max_files_per_trigger)
-    return _start(stream, split_batch(clean_table, quarantine_table), checkpoint, "append", processing_time)
+    return _start(stream, split_batch(clean_table, quarantine_table, checkpoint), checkpoint, "append", processing_time)
 
 
 def refresh_touched_days(

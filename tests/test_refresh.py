@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from queuemetrics.config import RunWindow
 from queuemetrics.operators.fact import build_call_fact
 from queuemetrics.plans.refresh import (
-    global_order_number,
+    number_by_time,
     plan_refresh_requests,
     refresh_call_fact,
     refresh_day_set,
@@ -122,10 +122,24 @@ def test_plan_refresh_requests(spark):
     assert got == {5: (True, 1, True), 1: (True, 2, False), 3: (True, 3, True), 2: (False, None, None), 4: (False, None, None)}
 
 
-def test_global_order_number_matches_sorting(spark):
-    df = spark.range(0, 5000, numPartitions=7).select(((F.col("id") * 7919) % 5000).alias("k"))
-    numbered = global_order_number(df, [F.col("k")], "n").collect()
-    assert sorted((r.k, r.n) for r in numbered) == [(k, k + 1) for k in range(5000)]
+def test_numbering_holds_on_many_wide_rows(spark):
+    rows = 300_000
+    df = spark.range(0, rows, numPartitions=7).select(
+        ((F.col("id") * 7919) % rows).alias("k"), F.sha2(F.col("id").cast("string"), 512).alias("filler"))
+    timed = df.withColumn("at", F.timestamp_seconds(1_600_000_000 + F.floor(F.col("k") / 3) * 100))
+    numbered = number_by_time(timed, "at", "k", "n")
+    assert numbered.where("n <> k + 1").count() == 0
+    assert numbered.agg(F.count("*"), F.countDistinct("n")).first() == (rows, rows)
+
+
+def test_failed_replacement_leaves_the_table_as_it_was(spark, target):
+    before = table_rows(spark, target)
+    outside = fact_frame(spark, [old_fact_row(D(2021, 3, 1), "New"), old_fact_row(D(2021, 5, 1), "New")])
+    with pytest.raises(Exception, match="outside"):
+        sinks.replace_day_range(outside, target, D(2021, 3, 1), D(2021, 3, 2))
+    with pytest.raises(Exception, match="outside"):
+        sinks.replace_days(outside, target, [D(2021, 3, 1), D(2021, 3, 2)])
+    assert table_rows(spark, target) == before
 
 
 def test_update_day_range_scrubs_only_its_days(spark, target):

@@ -70,6 +70,16 @@ def test_quarantine_stream_matches_batch_validation(spark):
     assert sorted(r.problem for r in spark.table(quarantine).collect()) == ["negative", "null_date", "null_queue"]
 
 
+def test_a_second_stream_adds_to_the_quarantine_tables(spark):
+    root = new_job_dir(spark, "test-second-stream")
+    db = new_work_database(spark, "test")
+    clean, quarantine = f"{db}.clean", f"{db}.quarantine"
+    for i, rows in enumerate(arrivals()):
+        land(spark, f"{root}/landing-{i}", rows)
+        jobs.start_interval_quarantine(spark, f"{root}/landing-{i}", clean, quarantine, f"{root}/ckpt-{i}").awaitTermination()
+    assert spark.table(clean).count() == 4 and spark.table(quarantine).count() == 3
+
+
 def test_fact_refresh_by_arrival_rebuilds_touched_days(spark):
     root = new_job_dir(spark, "test-arrival")
     landing, ckpt = f"{root}/landing", f"{root}/ckpt"
