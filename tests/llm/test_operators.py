@@ -237,4 +237,4 @@ def test_page_text_of_varied_layouts(spark):
     assert texts[1:5] == ["", "", "a < b <i>", ""] and texts[5].count("x") == 2000
     labelled = spark.createDataFrame([(page, "Title\nOne & two\nthree\nEnd.\na\nb")] * 30, "html string, text string")
     weights = page_text.learn_weights(labelled, "html", "text")
-    assert page_text.main_text(page, weights).startswith("Title\n\nOne & two three") and weights["tag p"] > weights["tag section"]
+    assert page_text.main_text(page, weights).startswith("Title\n\nOne & two three") and weights["tag p"] > weights["tag main"]
