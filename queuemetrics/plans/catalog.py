@@ -290,6 +290,11 @@ def window_split_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.window_split_difference(_mart(spark, tables_dir), _dim(spark, tables_dir), *FULL_SPAN)
 
 
+def client_attribution_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offered calls that move between clients when runs report the toll-free number's client."""
+    return refresh.client_attribution_shift(_mart(spark, tables_dir), _dim(spark, tables_dir), *FULL_SPAN)
+
+
 # ------------------------------------------------------------ estimates and models
 
 def approx_distinct_clients_by_lob_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from ..operators.fact import build_call_fact, build_call_fact_by_month, fact_fro
 from ..functions.cleansing import scrub_client_name
 from ..operators.dimension import build_lob_map, dedupe_attributes, queue_exceptions
 from ..operators.rollup import freshness_stamp, rollup_intervals
-from ..operators.sizing import DEFAULT_BROADCAST_ROWS, within_rows
+from ..operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, within_rows
 from ..schemas import FACT_SCHEMA, SUMMARY_COLUMNS, SUMMARY_KEYS, SUMMARY_MAXIMA, SUMMARY_SUMS
 from ..sources import sinks
 from ..sources.tables import in_day_range
@@ -159,20 +159,78 @@ def number_by_time(df: DataFrame, time: str, tie: str, name: str) -> DataFrame:
     )
 
 
+def _has_valid_window() -> Column:
+    return F.coalesce(F.col("start_date") <= F.col("end_date"), F.lit(False))
+
+
+def accepted_requests(requests: DataFrame) -> DataFrame:
+    """Requests with a valid window, numbered in the order in which they run (``run_order``)."""
+    return number_by_time(requests.where(_has_valid_window()), "requested_at", "request_id", "run_order")
+
+
 def plan_refresh_requests(requests: DataFrame, switch: dt.date = C.OFFERED_FORMULA_SWITCH) -> DataFrame:
     """Validate requests, fix their run order and say which formula regime each run uses."""
-    ok = F.coalesce(
-        F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("start_date") <= F.col("end_date")),
-        F.lit(False),
-    )
-    flagged = requests.withColumn("accepted", ok)
-    accepted = number_by_time(flagged.where(F.col("accepted")), "requested_at", "request_id", "run_order")
-    rejected = flagged.where(~F.col("accepted")).withColumn("run_order", F.lit(None).cast("int"))
-    return accepted.unionByName(rejected).select(
+    rejected = requests.where(~_has_valid_window()).withColumn("run_order", F.lit(None).cast("int"))
+    return accepted_requests(requests).unionByName(rejected).select(
         "request_id",
-        "accepted",
+        F.col("run_order").isNotNull().alias("accepted"),
         "run_order",
-        F.when(F.col("accepted"), F.col("start_date") >= F.lit(switch)).alias("new_formulas"),
+        F.when(F.col("run_order").isNotNull(), F.col("start_date") >= F.lit(switch)).alias("new_formulas"),
+    )
+
+
+def run_refresh_requests(
+    mart: DataFrame, dim: DataFrame, requests: DataFrame, fact_table: str, summary_table: str
+) -> DataFrame:
+    """Bring both tables to the state that running all accepted requests in order leaves.
+
+    A later run replaces whole days of an earlier one, so what a day finally holds
+    depends only on the last run that covers it. Each day is therefore built once,
+    under that run's start and client flag, in one plan for all requests.
+
+    Returns one row per accepted request with what its window holds afterwards;
+    ``kept_days`` counts its calendar days that no later run covers.
+    """
+    spark = mart.sparkSession
+    sinks.create_day_table(spark, fact_table, FACT_SCHEMA)
+    sinks.create_day_table(spark, summary_table, summary_schema())
+    covered = accepted_requests(requests).select(
+        "request_id", "run_order", "start_date", (F.col("use_original_ent_client") == 1).alias("original"),
+        F.explode(F.sequence("start_date", "end_date")).alias("row_date"),
+    )
+    last_runs = covered.groupBy("row_date").agg(F.max(F.struct("run_order", "start_date", "original")).alias("run")).select(
+        "row_date", F.col("run.run_order").alias("_last_run"), F.col("run.start_date").alias("_run_start"),
+        F.col("run.original").alias("_original"),
+    )
+    present = [*mart.agg(F.min("row_date"), F.max("row_date")).first(), *sinks.table_days(spark, fact_table)]
+    present = [day for day in present if day is not None]
+    days = []
+    if present:
+        days = [r[0] for r in last_runs.where(in_day_range(min(present), max(present))).select("row_date").collect()]
+    if days:
+        fits = within_rows(dim, DEFAULT_BROADCAST_ROWS)
+        labelled = labelled_rollup(mart, dim, min(days), max(days), fits=fits).join(broadcast_if_small(last_runs), "row_date")
+        run_start = F.col("_run_start")
+        fresh = fact_from_labelled(
+            labelled, dim, Regime.for_run_start(run_start), run_start, F.col("_original"), freshness_stamp(mart), fits=fits
+        )
+        sinks.replace_days(fresh, fact_table, days)
+        refreshed = spark.table(fact_table).where(F.col("row_date").isin(days))
+        sinks.replace_days(summarize_day(refreshed), summary_table, days)
+
+    totals = ("offered", "handled", "abandoned")
+    fact_days = spark.table(fact_table).groupBy("row_date").agg(
+        F.count(F.lit(1)).alias("fact_rows"), *[F.sum(c).alias(c) for c in totals])
+    # Which spelling of a client a day keeps is arbitrary, so summary rows are counted without regard to case.
+    summary_days = spark.table(summary_table).select(*SUMMARY_KEYS).withColumn(
+        "ent_client", F.lower("ent_client")).distinct().groupBy("row_date").agg(F.count(F.lit(1)).alias("summary_rows"))
+    by_day = covered.join(last_runs.select("row_date", "_last_run"), "row_date").join(
+        fact_days, "row_date", "left").join(summary_days, "row_date", "left")
+    return by_day.groupBy("request_id", "run_order").agg(
+        F.coalesce(F.sum("fact_rows"), F.lit(0)).alias("fact_rows"),
+        *[F.sum(c).cast("long").alias(c) for c in totals],
+        F.coalesce(F.sum("summary_rows"), F.lit(0)).alias("summary_rows"),
+        F.count_if(F.col("run_order") == F.col("_last_run")).alias("kept_days"),
     )
 
 
@@ -217,3 +275,25 @@ def window_split_difference(mart: DataFrame, dim: DataFrame, start, end, use_ori
     return per_day.where(~F.col("long").eqNullSafe(F.col("monthly"))).select(
         "row_date", "long", "monthly", (F.col("long") - F.col("monthly")).alias("difference")
     )
+
+
+def client_attribution_shift(mart: DataFrame, dim: DataFrame, start, end) -> DataFrame:
+    """Offered calls per month and client under either client flag, and how many move between them.
+
+    One pass: every labelled rollup row is reported under both flags, kept apart
+    through the de-duplication. Spellings of a client that differ in case are one.
+    """
+    fits = within_rows(dim, DEFAULT_BROADCAST_ROWS)
+    labelled = labelled_rollup(mart, dim, start, end, fits=fits)
+    both = labelled.withColumn("_original", F.explode(F.array(F.lit(True), F.lit(False))))
+    fact = fact_from_labelled(
+        both, dim, Regime.for_window(C.RunWindow(start, end)), F.lit(start), F.col("_original"), freshness_stamp(mart),
+        carry=("_original",), fits=fits,
+    )
+    original = F.when(F.col("_original"), F.col("offered"))
+    toll_free = F.when(~F.col("_original"), F.col("offered"))
+    per_client = fact.groupBy(F.trunc("row_date", "month").alias("month"), F.lower("ent_client").alias("client_key")).agg(
+        F.coalesce(F.sum(original), F.lit(0)).cast("long").alias("offered_original"),
+        F.coalesce(F.sum(toll_free), F.lit(0)).cast("long").alias("offered_tollfree"),
+    )
+    return per_client.withColumn("moved", F.col("offered_tollfree") - F.col("offered_original"))

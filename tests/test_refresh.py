@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from queuemetrics.config import RunWindow
 from queuemetrics.operators.fact import build_call_fact
 from queuemetrics.plans.refresh import (
+    client_attribution_shift,
     number_by_time,
     plan_refresh_requests,
     refresh_call_fact,
     refresh_day_set,
+    run_refresh_requests,
     summarize_day,
 )
 from queuemetrics.schemas import FACT_COLUMNS
@@ -122,6 +124,39 @@ def test_plan_refresh_requests(spark):
     assert got == {5: (True, 1, True), 1: (True, 2, False), 3: (True, 3, True), 2: (False, None, None), 4: (False, None, None)}
 
 
+def test_requests_leave_what_running_them_in_order_leaves(spark, target):
+    rows = [mart_row(row_date=day, vq_name="vq_specialty_001", accepted=n, entered=10 * n, ent_client="Acme",
+                     cagtfn_ent_client="Tollfree")
+            for day, n in ((D(2019, 12, 31), 1), (D(2021, 3, 1), 2), (D(2021, 3, 3), 3), (D(2021, 3, 4), 4))]
+    m, dim = mart_frame(spark, rows), dim_frame(spark, DIM)
+    at = dt.datetime(2023, 4, 1, 12, 0)
+    asked = [(1, D(2019, 12, 31), D(2021, 3, 2), 0, at), (2, D(2021, 3, 2), D(2021, 3, 3), 1, at + dt.timedelta(days=1)),
+             (3, D(2021, 3, 9), D(2021, 3, 1), 1, at), (4, D(2023, 1, 1), D(2023, 1, 2), 1, at + dt.timedelta(days=2))]
+    requests = spark.createDataFrame(
+        asked, "request_id long, start_date date, end_date date, use_original_ent_client int, requested_at timestamp_ntz")
+    got = {r.request_id: tuple(r)[1:] for r in run_refresh_requests(m, dim, requests, target, f"{target}_summary").collect()}
+    # A run that starts before 2020 counts entered calls; days outside all windows keep their old row.
+    assert got == {1: (1, 2, 30, 3, 0, 2, 427), 2: (2, 1, 3, 3, 0, 1, 2), 4: (3, 0, None, None, None, 0, 2)}
+    held = {r.row_date: (r.ent_client, r.offered) for r in spark.table(target).collect()}
+    assert held == {D(2019, 12, 31): ("Tollfree", 10), D(2021, 3, 1): ("Tollfree", 20), D(2021, 3, 3): ("Acme", 3),
+                    D(2021, 3, 4): ("Old\tName", 99)}
+    one_by_one = f"{target}_each"
+    sinks.save_day_table(fact_frame(spark, [old_fact_row(d) for d in (D(2021, 2, 28), D(2021, 3, 1), D(2021, 3, 2), D(2021, 3, 4))]), one_by_one)
+    for _, start, end, original, _ in (asked[0], asked[1], asked[3]):
+        refresh_call_fact(m, dim, one_by_one, RunWindow(start, end, original == 1))
+    assert table_rows(spark, target) == table_rows(spark, one_by_one)
+
+
+def test_client_attribution_moves_calls_between_clients(spark):
+    rows = [mart_row(vq_name="vq_specialty_001", entered=5, ent_client="Acme ", cagtfn_ent_client="Other"),
+            mart_row(vq_name="vq_specialty_001", entered=2, ent_client="-", cagtfn_ent_client="ACME"),
+            mart_row(vq_name="vq_specialty_001", entered=1, ent_client="Same", cagtfn_ent_client="same")]
+    shift = client_attribution_shift(mart_frame(spark, rows), dim_frame(spark, DIM), D(2019, 10, 1), D(2023, 3, 31))
+    assert {tuple(r) for r in shift.collect()} == {
+        (D(2021, 3, 1), "acme", 5, 2, -3), (D(2021, 3, 1), "other", 0, 5, 5),
+        (D(2021, 3, 1), "unassigned", 2, 0, -2), (D(2021, 3, 1), "same", 1, 1, 0)}
+
+
 def test_numbering_holds_on_many_wide_rows(spark):
     rows = 300_000
     df = spark.range(0, rows, numPartitions=7).select(
