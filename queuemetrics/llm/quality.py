@@ -137,9 +137,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     named = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(source).cast("string").alias("source"),
                         F.col(language).cast("string").alias("language")).where(F.length("text") > 0)
     order = F.xxhash64("id")
-    labelled = named.join(known, "id").orderBy(order).limit(LABELLED_ROWS)
-    pool = named.join(known, "id", "left_anti").orderBy(order).limit(POOL_ROWS).withColumn("label", F.lit(-1))
-    sample = labelled.unionByName(pool).select(
+    # The sample is drawn from ids alone, so that only its texts leave the scan.
+    ids = named.select("id").distinct().join(known, "id", "left")
+    labelled = ids.where("label is not null").orderBy(order).limit(LABELLED_ROWS)
+    pool = ids.where("label is null").orderBy(order).limit(POOL_ROWS).withColumn("label", F.lit(-1))
+    sample = named.join(F.broadcast(labelled.unionByName(pool)), "id").dropDuplicates(["id"]).select(
         "id", "label", _features(F.col("text"), F.col("source"), F.col("language")).alias("f"))
     rows = sample.select("id", "label", "f.*").toArrow().sort_by("id")
     label = rows.column("label").to_numpy()
