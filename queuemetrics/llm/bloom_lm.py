@@ -14,7 +14,8 @@ true ones but for false hits, probabilities do not sum to more than one.
 Words are compared by 64-bit hashes. What workers are sent has a fixed bound: exact
 counts of the most frequent words (``HOT_WORDS``), and the filter in parts of
 ``FILTER_BYTES``, one pass over the texts for each part. Counts of all other words
-are joined by a shuffle, so every word's count is exact at any size of corpus.
+are joined by a shuffle, for the words themselves and for the pairs they stand in, so
+scores do not depend on which words were sent.
 
 Null and empty texts hold just the end token. Repeated rows are scored, and learnt, each.
 """
@@ -194,8 +195,8 @@ class FilterPart:
 
 # ---------------------------------------------------------------- scoring
 
-class HotWords:
-    """Exact counts of the most frequent words by hash."""
+class WordCounts:
+    """Exact counts of some words by hash."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray):
         order = np.argsort(words)
@@ -209,15 +210,28 @@ class HotWords:
         return np.where(self.words[at] == tokens, self.n[at], 0)
 
 
+def _gain(seen: np.ndarray, before: np.ndarray, word: np.ndarray, total: int, kinds: int) -> np.ndarray:
+    """What pairs seen in training add to log10 P(word), given the counts of both words."""
+    # A pair is no more frequent than either of its words.
+    seen = np.minimum(seen, np.minimum(before, word))
+    return np.log10(1 + seen / (STRENGTH * (word + 1) / (total + kinds + 1)))
+
+
+_PAIR = ("before", "word", "n_before", "n_word", "seen")
+_PAIRS = f"array<struct<{','.join(f'{x}:bigint' for x in _PAIR)}>>"
+
+
 def _score_part(text: Column, shared, total: int, kinds: int) -> Column:
     """What frequent words and the pairs in one part of the filter give each text.
 
-    ``words`` and ``times`` list the words of the text that are not among the frequent ones.
+    ``words`` and ``times`` list the words of the text that are not among the frequent ones,
+    ``pairs`` the stored pairs with such a word, whose count is 0 there.
     """
+    pair = pa.struct([(x, pa.int64()) for x in _PAIR])
     kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("backed", pa.float64()),
-                      ("gain", pa.float64()), ("words", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
+                      ("gain", pa.float64()), ("words", pa.list_(pa.int64())), ("times", pa.list_(pa.int64())), ("pairs", pa.list_(pair))])
 
-    def score_run(run: list[np.ndarray], hot: HotWords, part: FilterPart):
+    def score_run(run: list[np.ndarray], hot: WordCounts, part: FilterPart):
         tokens = np.concatenate(run)
         lengths = np.array([len(t) for t in run])
         first = np.cumsum(lengths) - lengths
@@ -227,36 +241,53 @@ def _score_part(text: Column, shared, total: int, kinds: int) -> Column:
         counts_before = np.empty_like(counts)
         counts_before[1:], counts_before[first] = counts[:-1], hot.counts(END.reshape(1))[0]
         known = counts > 0
-        both = np.flatnonzero(known & (counts_before > 0))
-        # A pair is no more frequent than either of its words.
-        seen = part.counts(pair_hashes(before[both], tokens[both]))
-        seen = np.minimum(seen, np.minimum(counts[both], counts_before[both]))
-        gain = np.zeros(len(tokens))
-        gain[both] = np.log10(1 + seen / (STRENGTH * (counts[both] + 1) / (total + kinds + 1)))
+        seen = part.counts(pair_hashes(before, tokens))
+        gain = _gain(seen, counts_before, counts, total, kinds)
         each = (known, known * np.log10((counts + 1) / (total + kinds + 1)), np.log10(STRENGTH / (counts_before + STRENGTH)), gain)
         sums = np.stack([lengths, *(np.add.reduceat(x, first, dtype=np.float64) for x in each)])
+        text_of = np.repeat(np.arange(len(run)), lengths)
+        left = np.flatnonzero((seen > 0) & ~(known & (counts_before > 0)))
+        pairs = np.stack([x[left].astype(np.int64) for x in (before, tokens, counts_before, counts, seen)])
+        n_pairs = np.bincount(text_of[left], minlength=len(run))
         rare = np.flatnonzero(~known)
-        text_of = np.repeat(np.arange(len(run)), lengths)[rare]
+        text_of = text_of[rare]
         order = np.lexsort((tokens[rare], text_of))
         words, text_of = tokens[rare][order].view(np.int64), text_of[order]
         new = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (text_of[1:] != text_of[:-1])][:len(words)])
         times = np.diff(np.r_[new, len(words)])
-        return sums, words[new], times, np.bincount(text_of[new], minlength=len(run))
+        return sums, words[new], times, np.bincount(text_of[new], minlength=len(run)), pairs, n_pairs
 
     def score(texts: pa.Array) -> pa.Array:
         hot, part = shared.value
         out = [score_run(run, hot, part) for run in _runs(texts_of(texts))]
         sums = np.concatenate([x[0] for x in out] or [np.empty((5, 0))], axis=1)
-        words, times, lengths = (np.concatenate([x[i] for x in out] or [np.empty(0, np.int64)]) for i in (1, 2, 3))
+        words, times, lengths, n_pairs = (np.concatenate([x[i] for x in out] or [np.empty(0, np.int64)]) for i in (1, 2, 3, 5))
+        pairs = np.concatenate([x[4] for x in out] or [np.empty((len(_PAIR), 0), np.int64)], axis=1)
+        pairs = pa.StructArray.from_arrays([pa.array(x) for x in pairs], fields=list(pair))
         return pa.StructArray.from_arrays([
             pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)), *(pa.array(sums[i]) for i in (2, 3, 4)),
-            *(list_array(x, lengths, pa.int64()) for x in (words, times))], fields=list(kind))
+            *(list_array(x, lengths, pa.int64()) for x in (words, times)),
+            pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n_pairs)], type=pa.int32()), pairs)], fields=list(kind))
 
     return once(score, "struct<n_tokens:bigint,n_known:bigint,base:double,backed:double,gain:double,"
-                       "words:array<bigint>,times:array<bigint>>")(text)
+                       f"words:array<bigint>,times:array<bigint>,pairs:{_PAIRS}>")(text)
+
+
+def _gain_of_rest(counts: Column, pairs: Column, total: int, kinds: int) -> Column:
+    """What the listed pairs give each text, once the counts of its rarer words are known."""
+    def gain(counts: pa.Array, pairs: pa.Array) -> pa.Array:
+        # A word has the same count in all texts, so one table serves them all.
+        word, n = (x.to_numpy(zero_copy_only=False) for x in counts.flatten().flatten())
+        rest = WordCounts(word.view(np.uint64), n)
+        before, word, n_before, n_word, seen = (x.to_numpy(zero_copy_only=False) for x in pairs.flatten().flatten())
+        n_before, n_word = n_before + rest.counts(before.view(np.uint64)), n_word + rest.counts(word.view(np.uint64))
+        text_of = np.repeat(np.arange(len(pairs)), pairs.value_lengths().to_numpy(zero_copy_only=False))
+        return pa.array(np.bincount(text_of, weights=_gain(seen, n_before, n_word, total, kinds), minlength=len(pairs)), type=pa.float64())
+
+    return once(gain, "double")(counts, pairs)
 
 
-def _hot_words(words: DataFrame) -> tuple[HotWords, Column]:
+def _hot_words(words: DataFrame) -> tuple[WordCounts, Column]:
     """The most frequent words, HOT_WORDS at most, and the condition that picks them."""
     level = F.floor(F.log2("n") * 16)
     least, room = None, HOT_WORDS
@@ -266,7 +297,7 @@ def _hot_words(words: DataFrame) -> tuple[HotWords, Column]:
         least, room = at, room - size
     is_hot = F.lit(False) if least is None else level >= least
     top = words.where(is_hot).toArrow()
-    return HotWords(top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()), is_hot
+    return WordCounts(top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()), is_hot
 
 
 def _filter_runs(filters: DataFrame) -> list[list[int]]:
@@ -305,23 +336,31 @@ def score_texts(docs: DataFrame, text: str, learn: Column, keep: list[str]) -> D
 
     rows = docs.select(
         F.struct(*keep).alias("kept"), F.col(text).alias("text"), F.lit(0.0).alias("gain"),
-        F.monotonically_increasing_id().alias("row"))
+        F.array().cast(_PAIRS).alias("pairs"), F.monotonically_increasing_id().alias("row"))
     runs = _filter_runs(filters)
     for number, run in enumerate(runs, 1):
         shared = spark.sparkContext.broadcast((hot, _filter_part(filters, run, buckets)))
         scored = rows.withColumn("s", _score_part(F.col("text"), shared, total, kinds))
-        scored = scored.withColumn("gain", F.col("gain") + F.col("s.gain"))
+        scored = scored.withColumns({"gain": F.col("gain") + F.col("s.gain"), "pairs": F.concat("pairs", "s.pairs"),
+                                     "s": F.col("s").dropFields("gain", "pairs")})
         # The texts go along until the last part has been applied.
         rows = staged(scored.drop("text" if number == len(runs) else "s"), "scored")
         shared.unpersist()
 
     # Words that were not sent out are looked up by a join, once for each text and word.
-    chance = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + kinds + 1)))
+    # A text's words are also all those that stand before another, as it starts after an end.
+    n, times = F.coalesce("n", F.lit(0)), F.col("times")
+    chance = F.log10((n + 1) / F.lit(float(total + kinds + 1)))
     rest = rows.select("row", F.explode(F.arrays_zip("s.words", "s.times")).alias("w")).select("row", "w.words", "w.times")
     rest = rest.join(words.where(~is_hot), rest["words"] == words["word"], "left").groupBy("row").agg(
-        F.sum(chance * F.col("times")).alias("rest"), F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("rest_known"))
+        F.sum(chance * times).alias("rest"), F.sum(F.when(n > 0, times)).alias("rest_known"),
+        F.sum(F.log10(STRENGTH / (n + STRENGTH)) * times).alias("rest_backed"),
+        F.collect_list(F.when(n > 0, F.struct("word", "n"))).alias("counts"))
+    joined = rows.join(rest, "row", "left").withColumn(
+        "counts", F.coalesce("counts", F.array().cast("array<struct<word:bigint,n:bigint>>")))
+    joined = joined.withColumn("rest_gain", _gain_of_rest(F.col("counts"), F.col("pairs"), total, kinds))
     base = F.col("s.base") + F.coalesce("rest", F.lit(0.0))
-    return rows.join(rest, "row", "left").select(
+    return joined.select(
         "kept.*", "s.n_tokens", (F.col("s.n_known") + F.coalesce("rest_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + F.col("s.backed") + F.col("gain")).alias("score"))
+        (base + F.col("s.backed") + F.coalesce("rest_backed", F.lit(0.0)) + F.col("gain") + F.col("rest_gain")).alias("score"))

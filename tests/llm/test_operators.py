@@ -107,6 +107,18 @@ def test_language_model_counts_and_scores(docs, no_docs, monkeypatch):
     assert bloom_lm.score_texts(no_docs, "text", F.lit(True), ["doc_id"]).count() == 0
 
 
+def test_language_model_scores_do_not_depend_on_the_words_sent(docs, monkeypatch):
+    monkeypatch.setattr(bloom_lm, "GROUP_BYTES", 10_000)
+    monkeypatch.setattr(bloom_lm, "FILTER_BYTES", 500)
+    learn = F.coalesce(F.col("doc_id") % 7 != 2, F.lit(True))
+    scores = []
+    for words in (30, 1 << 20):
+        monkeypatch.setattr(bloom_lm, "HOT_WORDS", words)
+        rows = bloom_lm.score_texts(docs, "text", learn, ["doc_id", "text"]).collect()
+        scores.append([r.score for r in sorted(rows, key=lambda r: (r.doc_id or -1, r.text or ""))])
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_languages_on_held_out_rows(docs, no_docs):
     model = language_id.learn_languages(docs.where("doc_id % 4 <> 2"), "text", "lang")
     rows = docs.withColumn("l", language_id.identify(F.col("text"), model)).collect()
