@@ -161,7 +161,6 @@ def _filter_rows(table: pa.Table) -> pa.Table:
         own = hashes[levels >= level]
         for slot in _slots(own, np.full(len(own), level), np.uint64(0), bits):
             held[slot] = True
-            np.bitwise_or.at(held, slot >> np.uint64(3), np.left_shift(1, slot & np.uint64(7)).astype(np.uint8))
     return pa.table({"bucket": table.column("bucket")[:1], "bits": pa.array([np.packbits(held, bitorder="little").tobytes()], type=pa.binary())})
 
 

@@ -9,6 +9,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -119,6 +120,14 @@ def test_language_model_scores_do_not_depend_on_the_words_sent(docs, monkeypatch
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_language_model_filter_seldom_finds_unseen_pairs():
+    hashes = np.random.default_rng(1).integers(0, 2**64, size=120_000, dtype=np.uint64)
+    stored, others = np.sort(hashes[:20_000]), hashes[20_000:]
+    table = pa.table({"bucket": pa.array([0], pa.int32()), "hashes": [stored.tobytes()], "counts": [np.ones(20_000, np.uint32).tobytes()]})
+    part = bloom_lm.FilterPart({0: bloom_lm._filter_rows(table).column("bits")[0].as_py()}, 1)
+    assert (part.counts(stored) >= 1).all() and (part.counts(others) > 0).mean() < 0.03
+
+
 def test_languages_on_held_out_rows(docs, no_docs):
     model = language_id.learn_languages(docs.where("doc_id % 4 <> 2"), "text", "lang")
     rows = docs.withColumn("l", language_id.identify(F.col("text"), model)).collect()
