@@ -4,17 +4,18 @@ Equal vectors are first merged into one with a weight. The rest go into the shar
 their nearest cluster centres, several each, so that shards overlap. In each shard every
 vector gets edges to near vectors in varied directions (robust pruning); a vector's edges
 from all its shards are then united. Every vector is looked up in its shards by greedy
-search from the medoid; from what that finds, the search expands to all vectors within
-range. Pairs it finds are verified in double precision, so a link is never wrong, and a
-sample is compared with brute force: if too few links were found, the build is repeated
-with more overlap.
+search from the medoid; from what that finds, and from the vector itself, the search expands
+to all vectors within range. Pairs it finds are verified in double precision, so a link is
+never wrong, and a sample is compared with brute force: if too few links were found, the
+build is repeated with more overlap. The sample grows until it holds enough vectors with
+links outside large groups; where it does not, shards overlap more from the start.
 
 Null, zero and non-finite vectors link with nothing. Rows that repeat an id are one vector.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from typing import Iterator, Optional
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,18 @@ from queuemetrics.llm.components import connected_components
 from queuemetrics.llm.vectors import matrix, usable_vectors
 
 SHARD_ROWS = 2_000
-CENTRE_SAMPLE = 20_000
+SAMPLE = 20_000
 OVERLAP = 2
 CANDIDATES = 64
 DEGREE = 20
 ALPHA = 1.2
 BEAM = 24
-AUDITED = 200
+# Overlap where links are too rare for a sample to tell how many were found.
+SURE_OVERLAP = 8
+# Vectors in the first part of the audit, and how many with few links it looks for.
+AUDITED = 1_000
+AUDITED_LINKED = 200
+MANY_LINKS = 50
 LEAST_RECALL = 0.95
 PAIR_CHUNK = 200_000
 
@@ -125,7 +131,10 @@ def range_search(unit: np.ndarray, edges: np.ndarray, cosine: float) -> tuple[np
         active = active[open_[active].any(axis=1)]
     query, found, alike = (np.concatenate(x) for x in zip(*hits))
     near = alike >= cosine
-    results = [(query[near], found[near])]
+    # A vector's own edges lead to its nearest ones, also where the beam did not get there.
+    missed = np.flatnonzero(~seen[every, every])
+    seen[missed, missed] = True
+    results = [(np.r_[query[near], missed], np.r_[found[near], missed])]
     frontier = results[0]
     while len(frontier[0]):
         new = []
@@ -190,27 +199,49 @@ def _search(cosine: float):
     return search
 
 
-def _recall(points: DataFrame, links: DataFrame, width: int, cosine: float) -> float:
-    """Share of the true links of a sample of vectors that were found."""
-    sample = points.orderBy(F.xxhash64("id")).limit(AUDITED).toArrow().sort_by("id")
-    ids, asked = sample.column("id").to_numpy(), matrix(sample.column("vector"), width)
+def _true_links(points: DataFrame, sample: pa.Table, width: int, cosine: float) -> tuple[pa.Table, bool]:
+    """``id`` and ``n``, the true number of links, of sampled vectors that have any.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(len(ids))
-        for batch in batches:
-            near = (matrix(batch.column(1), width) @ asked.T >= cosine) & (batch.column(0).to_numpy()[:, None] != ids)
-            sums += batch.column(2).to_numpy() @ near
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sums)], names=["id", "n"])
-
-    true = points.select("id", "vector", "weight").mapInArrow(count, "id long, n double").groupBy("id").agg(F.sum("n").alias("n"))
-    both = true.join(links, "id", "left").agg(F.sum("n"), F.sum(F.least("n", F.coalesce("links", F.lit(0))))).first()
-    return both[1] / both[0] if both[0] else 1.0
+    Takes ever larger parts of the sample until AUDITED_LINKED vectors with few links
+    were seen, and says whether they were.
+    """
+    ids, unit = sample.column("id").to_numpy(), matrix(sample.column("vector"), width)
+    parts, few, start, size = [], 0, 0, AUDITED
+    while start < len(ids) and few < AUDITED_LINKED:
+        asked, vectors = ids[start:start + size], unit[start:start + size]
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(len(asked))
+            for batch in batches:
+                own, them, weight = matrix(batch.column(1), width), batch.column(0).to_numpy(), batch.column(2).to_numpy()
+                for at in range(0, len(asked), 500):
+                    near = (own @ vectors[at:at + 500].T >= cosine) & (them[:, None] != asked[at:at + 500])
+                    sums[at:at + 500] += weight @ near
+            some = sums > 0
+            yield pa.RecordBatch.from_arrays([pa.array(asked[some]), pa.array(sums[some])], names=["id", "n"])
+
+        true = points.select("id", "vector", "weight").mapInArrow(count, "id long, n double")
+        parts.append(true.groupBy("id").agg(F.sum("n").alias("n")).toArrow())
+        few += int((parts[-1].column("n").to_numpy() <= MANY_LINKS).sum())
+        start, size = start + size, 2 * size
+    return pa.concat_tables(parts), few >= AUDITED_LINKED
+
+
+def _recall(true: DataFrame, links: DataFrame) -> Optional[float]:
+    """Share of its true links that was found for a vector on average; None if none has any.
+
+    The lower one of the shares for vectors with few and with many links, so that large
+    groups do not hide the loss of pairs.
+    """
+    share = F.least(F.coalesce("links", F.lit(0)) / F.col("n"), F.lit(1.0))
+    return true.join(links, "id", "left").groupBy(F.col("n") > MANY_LINKS).agg(F.avg(share).alias("share")).agg(F.min("share")).first()[0]
 
 
 def near_duplicates(table: DataFrame, id: str, vector: str, cosine: float) -> DataFrame:
     """One row per id: ``n_links``, ``component_id`` (smallest linked id) and ``kept``.
 
-    Also ``recall``, the share of true links that a sample of AUDITED vectors found.
+    Also ``recall``, the share of true links that a sample of vectors found; null if the
+    sample has no links, but other vectors may.
     """
     size = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
     usable = usable_vectors(table, id, vector).withColumn("size", size(F.col("vector"))).where("size > 0")
@@ -219,10 +250,14 @@ def near_duplicates(table: DataFrame, id: str, vector: str, cosine: float) -> Da
     copies = unit.join(points.where("weight > 1").withColumnRenamed("id", "first"), "vector").select("id", "first", "weight")
     rows, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
 
-    recall, links, overlap = 1.0, None, OVERLAP
+    recall, links = 1.0, None
+    if rows:
+        sample = points.select("id", "vector").orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow()
+        audited, enough = _true_links(points, sample, width, cosine)
+        true = table.sparkSession.createDataFrame(audited)
+        overlap = OVERLAP if enough or len(sample) == rows else SURE_OVERLAP
     while rows:
         count = groups_for(rows * overlap, SHARD_ROWS)
-        sample = points.select("id", "vector").orderBy(F.xxhash64("id")).limit(CENTRE_SAMPLE).toArrow()
         centres = cluster_centres(matrix(sample.column("vector"), width), count)
         padded = F.expr(f"concat(vector, array_repeat(0D, {width} - size(vector)))").alias("vector")
         shards = staged(points.select("id", padded, "weight").withColumn(
@@ -233,15 +268,17 @@ def near_duplicates(table: DataFrame, id: str, vector: str, cosine: float) -> Da
         found = staged(dealt.join(united, "id").groupBy("shard").applyInArrow(
             _search(cosine), "id long, links long, joined long"), "found")
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
-        recall = _recall(points, links, width, cosine)
-        if recall >= LEAST_RECALL or overlap >= len(centres):
+        recall = _recall(true, links)
+        if recall is None and len(sample) == rows:
+            recall = 1.0
+        if recall is None or recall >= LEAST_RECALL or overlap >= len(centres):
             break
         overlap *= 2
 
     ids = table.select(F.col(id).alias("id")).distinct()
     if links is None:
         return ids.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").cast("long").alias("component_id"),
-                          F.lit(True).alias("kept"), F.lit(recall).alias("recall"))
+                          F.lit(True).alias("kept"), F.lit(recall).cast("double").alias("recall"))
     pairs = found.select(F.col("id").alias("a"), F.col("joined").alias("b")).union(copies.select("id", "first"))
     groups = connected_components(pairs.where("a <> b"))
     # A copy has the links of the vector it equals, and one to each other copy.
@@ -250,4 +287,4 @@ def near_duplicates(table: DataFrame, id: str, vector: str, cosine: float) -> Da
     component = F.coalesce("component", "id")
     return linked.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "id", (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("weight") - 1, F.lit(0))).cast("long").alias("n_links"),
-        component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"), F.lit(recall).alias("recall"))
+        component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"), F.lit(recall).cast("double").alias("recall"))

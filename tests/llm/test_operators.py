@@ -241,6 +241,19 @@ def test_vector_operators_match_brute_force(spark, monkeypatch):
     assert vector_search.top_k(usable_vectors(empty, "id", "v"), F.lit(True), 3).count() == 0
 
 
+def test_vector_recall_tells_lost_pairs_and_unknown(spark, monkeypatch):
+    true = spark.createDataFrame([(i, 100.0 if i < 10 else 1.0) for i in range(20)], "id long, n double")
+    links = spark.createDataFrame([(i, 100) for i in range(10)], "id long, links long")
+    assert vector_dedup._recall(true, links) == 0
+    points = np.random.default_rng(2).normal(size=(300, 16))
+    points[299] = points[298] + 1e-4
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, v array<double>")
+    assert {r.recall for r in vector_dedup.near_duplicates(table, "id", "v", 0.99).collect()} == {1.0}
+    monkeypatch.setattr(vector_dedup, "SAMPLE", 20)
+    found = vector_dedup.near_duplicates(table, "id", "v", 0.99).collect()
+    assert {r.recall for r in found} == {None} and sum(r.n_links for r in found) == 2
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
