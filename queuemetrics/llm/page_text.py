@@ -2,7 +2,8 @@
 
 A page becomes a sequence of words and tags. Elements that never belong to an article
 (menus, footers, forms, adverts, comments, ...) are taken out first, by element name or
-by what their class, id or role says. Of the rest, words score by the element they stand
+by what their class, id or role says, unless they lie around the article themselves, as
+a layout of class "has-sidebar" does. Of the rest, words score by the element they stand
 in and tags score negative, with weights learnt from pages whose main text is known. One
 scan finds the contiguous run with the highest sum; its text is the article.
 
@@ -35,6 +36,8 @@ MARKS = re.compile(r"""(?:^|[\s_-])(?:ad|ads|advert\w*|adbox|adsense|banner|brea
     newsletter|notice|notification|outbrain|pager|pagination|popup|promo\w*|recommend\w*|related|replies|reply|responses|
     search|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|subscription|taboola|toolbar|topbar|widget\w*)
     (?:$|[\s_-])""", re.I | re.X)
+# Marks of parts that often hold articles of their own, such as comments and teasers.
+OTHER_ARTICLES = re.compile(r"comment|disqus|repl(?:y|ies)|responses|related|recommend|outbrain|taboola|promo|sponsor", re.I)
 # Elements that start and end a block of text.
 BLOCKS = set("""address article blockquote body caption center dd details dir div dl dt figcaption figure h1 h2 h3 h4 h5
     h6 header hgroup hr html li main ol p pre section summary table tbody tfoot thead tr ul""".split())
@@ -59,31 +62,52 @@ _named = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _hidden = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 
-def _marked(name: str, attributes: str, inside: list[str]) -> bool:
-    """Whether an element is left out of the text."""
+def _left_out(name: str, attributes: str, inside: list[str]) -> bool:
+    """Whether an element is left out of the text whatever it holds."""
     if name in LEFT_OUT or name == "header" and not {"article", "main"} & set(inside):
         return True
+    return bool(attributes) and name not in ("html", "body", "article", "main") and bool(_hidden.search(attributes))
+
+
+def _marks(name: str, attributes: str) -> str:
+    """The class, id and role of an element if they say that it is no part of an article."""
     if not attributes or name in ("html", "body", "article", "main") and "comment" not in attributes.lower():
-        return False
+        return ""
     said = " ".join(a or b or c for a, b, c in _named.findall(attributes))
-    return bool(MARKS.search(said) or _hidden.search(attributes))
+    return said if MARKS.search(said) else ""
 
 
-def page_items(page: str) -> Iterator[tuple[str, str, int]]:
+def page_items(page: str) -> list[tuple[str, str, int]]:
     """The words and tags of a page that may belong to its article, in order.
 
-    Yields ``(feature, text, words)``. Tags have no words; a text that starts a new
+    Items are ``(feature, text, words)``. Tags have no words; a text that starts a new
     block follows an item whose feature names a block tag.
     """
+    items: list[tuple[str, str, int]] = []
+    # Words outside of links before each item: menus and lists of teasers have few.
+    plain = [0]
     open_elements: list[str] = []
     left_out: Optional[int] = None
+    # Marked elements as [first item, item after the last, marks]; those still open by depth.
+    marked: list[list] = []
+    open_marked: list[tuple[int, list]] = []
+    article: Optional[int] = None
+
+    def add(feature: str, text: str = "", words: int = 0) -> None:
+        items.append((feature, text, words))
+        plain.append(plain[-1] + (words if words and "a" not in open_elements else 0))
+
+    def close(depth: int) -> None:
+        while open_marked and open_marked[-1][0] >= depth:
+            open_marked.pop()[1][1] = len(items)
+
     for match in _pieces.finditer(page):
         end, name, attributes, text = match.group(2, 3, 4, 5)
         if text is not None:
             if left_out is None:
                 container = next((e for e in reversed(open_elements) if e in CONTAINERS), "body")
                 decoded = html.unescape(text)
-                yield f"word {container}", decoded, len(decoded.split())
+                add(f"word {container}", decoded, len(decoded.split()))
             continue
         if name is None:
             continue
@@ -92,21 +116,47 @@ def page_items(page: str) -> Iterator[tuple[str, str, int]]:
             if name in open_elements:
                 at = len(open_elements) - 1 - open_elements[::-1].index(name)
                 del open_elements[at:]
+                close(at + 1)
                 if left_out is not None and at <= left_out:
                     left_out = None
-                    yield "left out", "", 0
-                    continue
+                    add("left out")
+                elif left_out is None:
+                    add(f"tag {name}")
+                close(at)
+                continue
         else:
             ended = ENDS_OPEN.get(name, ())
             while open_elements and open_elements[-1] in ended and (left_out is None or len(open_elements) - 1 > left_out):
                 open_elements.pop()
+                close(len(open_elements))
             if name not in VOID and not attributes.endswith("/"):
-                if left_out is None and _marked(name, attributes, open_elements):
+                if left_out is None and _left_out(name, attributes, open_elements):
                     left_out = len(open_elements)
-                    yield "left out", "", 0
+                    add("left out")
+                elif left_out is None:
+                    marks = _marks(name, attributes)
+                    if marks:
+                        marked.append([len(items), 0, marks])
+                        open_marked.append((len(open_elements), marked[-1]))
+                    elif article is None and name in ("article", "main"):
+                        article = len(items)
                 open_elements.append(name)
         if left_out is None:
-            yield f"tag {name}", "", 0
+            add(f"tag {name}")
+    close(0)
+
+    kept, at = [], 0
+    for first, after, marks in marked:
+        if first < at:
+            continue
+        holds = article is not None and first <= article < after
+        most = 2 * (plain[after] - plain[first]) > plain[-1]
+        if holds and most if OTHER_ARTICLES.search(marks) else holds or article is None and most:
+            continue
+        kept += items[at:first]
+        kept.append(("left out", "", 0))
+        at = after
+    return kept + items[at:]
 
 
 def _best_run(scores: list[float]) -> tuple[int, int]:
@@ -124,7 +174,7 @@ def _best_run(scores: list[float]) -> tuple[int, int]:
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The blocks of text in the best-scoring part of a page."""
-    items = list(page_items(page))
+    items = page_items(page)
     scores = [words * weights.get(feature, WORD) if feature.startswith("word") else 0.0 if feature == "left out" else
               weights.get(feature, TAG) for feature, _, words in items]
     start, end = _best_run(scores)
@@ -149,7 +199,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for page, known in zip(texts_of(batch.column(0)), texts_of(batch.column(1))):
             known = "".join(known.split())
-            items = list(page_items(page))
+            items = page_items(page)
             inside = [words > 0 and "".join(text.split()) in known for _, text, words in items]
             if not any(inside):
                 continue

@@ -272,3 +272,11 @@ def test_page_text_of_varied_layouts(spark):
     labelled = spark.createDataFrame([(page, "Title\nOne & two\nthree\nEnd.\na\nb")] * 30, "html string, text string")
     weights = page_text.learn_weights(labelled, "html", "text")
     assert page_text.main_text(page, weights).startswith("Title\n\nOne & two three") and weights["tag p"] > weights["tag main"]
+
+
+@pytest.mark.parametrize("wrapper", ["layout has-sidebar", "container overflow-hidden", "elementor-widget-container"])
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_page_text_inside_marked_layouts(wrapper, element):
+    page = f"""<body><div class="{wrapper}"><div class="menu"><a href="/">Home of many pages</a></div><{element}><p>One two three four five six</p>
+    <p>Seven</p></{element}><div class="sidebar"><p>Other words</p></div><div id="comments"><article><p>A reader</p></article></div></div></body>"""
+    assert page_text.main_text(page, {}) == "One two three four five six\n\nSeven"
