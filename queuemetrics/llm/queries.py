@@ -6,12 +6,16 @@ digests. The operators themselves return texts, spans and vectors.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuemetrics.llm import bloom_lm, byte_bpe, language_id, ngram_join, packing, page_text, quality, repeated_passages, vector_dedup, vector_search
+from queuemetrics.llm import (
+    balanced_shards, bloom_lm, byte_bpe, conversation_repair, language_id, ngram_join, packing, page_text, periodic_runs, quality,
+    repeated_passages, vector_dedup, vector_search)
 from queuemetrics.llm.common import in_fold, staged
 from queuemetrics.llm.vectors import usable_vectors
 
@@ -127,3 +131,59 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return given.join(cut, "text_key", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
         F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 16 shards whose row counts differ by one at most, equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.unhex(F.md5(text)).alias("digest"))
+    found = balanced_shards.balanced_shards(docs, "doc_id", F.col("digest"), 16)
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _digest_lines(batches):
+    """SHA-256 of each conversation's lines; its turns lie together and in order."""
+    def row():
+        return pa.RecordBatch.from_pydict({"id": [conversation], "repaired_sha256": [lines.hexdigest()]},
+                                          schema=pa.schema({"id": pa.int64(), "repaired_sha256": pa.string()}))
+
+    lines, conversation = None, None
+    for batch in batches:
+        for conv_id, place, role, text in zip(*(column.to_pylist() for column in batch.columns)):
+            if place == 0:
+                if lines:
+                    yield row()
+                lines, conversation = hashlib.sha256(), conv_id
+            lines.update(f"{chr(10) if place else ''}{role}:{text}".encode())
+    if lines:
+        yield row()
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns of each id in ``conversations``."""
+    plans = staged(conversation_repair.plan_repairs(turns), "repairs")
+    digests = conversation_repair.repaired_turns(turns, plans).mapInArrow(_digest_lines, "id long, repaired_sha256 string")
+    ids = conversations.select(F.col("conv_id").alias("of")).distinct()
+    found = ids.join(plans, F.col("of").eqNullSafe(F.col("conv_id")), "left").join(digests, F.col("of").eqNullSafe(F.col("id")), "left")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return found.select(
+        F.col("of").alias("conv_id"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce("edits", F.lit("")).alias("audit"), F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each text of ``docs`` (doc_id, text), and digests of them and of what is left."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("f")).select("doc_id", "f.runs", "f.collapsed")
+    # Runs lie in order of start and period, so the first of equal ones stays.
+    longer = lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+    best = F.aggregate("runs", F.lit(None).cast(periodic_runs.RUN), longer)
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
