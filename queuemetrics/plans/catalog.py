@@ -23,7 +23,7 @@ from ..operators.rollup import rollup_intervals as _rollup_intervals
 from ..functions.call_metrics import Regime
 from ..sources import tables
 from ..sources.storage import new_work_database
-from . import data_quality, estimates, fact_reports, forecasting, lob_suggestions, mart_profiles, refresh
+from . import data_quality, estimates, fact_reports, forecasting, lob_suggestions, mart_profiles, refresh, reruns
 from . import rollup_views as views
 
 # Standard reporting window: a run over the newer formulas, reporting ent_client.
@@ -282,6 +282,11 @@ def plan_refresh_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.plan_refresh_requests(tables.refresh_requests(spark, tables_dir))
 
 
+def plan_stale_day_reruns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows of fact days that are missing or that interval rows reached after their last refresh."""
+    return reruns.plan_stale_day_reruns(_mart(spark, tables_dir), _fact(spark, tables_dir))
+
+
 def distinct_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.distinct_loss_audit(_mart(spark, tables_dir), _dim(spark, tables_dir), REPORT_WINDOW)
 

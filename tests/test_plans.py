@@ -39,7 +39,7 @@ PLAN_CHECKED = [
     "rolling_7day_offered_by_queue", "week_over_week_lob_change", "lob_share_by_month", "daily_anomaly_queues",
     "smoothed_daily_offered", "peak_interval_by_queue", "interval_load_profile", "client_name_variants",
     "queue_activity_vs_dimension", "overlapping_queue_versions", "dimension_validity_spans",
-    "plan_refresh_requests", "approx_distinct_clients_by_lob_month", "approx_asa_median_by_queue",
+    "plan_refresh_requests", "plan_stale_day_reruns", "approx_distinct_clients_by_lob_month", "approx_asa_median_by_queue",
     "approx_heavy_clients", "forecast_daily_offered_by_lob", "unmapped_queue_lob_classifier",
 ]
 
