@@ -18,10 +18,10 @@ from ..operators import dimension as dimops
 from ..operators.enrich import reportable_rollup_rows as _reportable
 from ..operators.fact import build_call_fact as _build_call_fact
 from ..operators.fact import labelled_rollup
-from ..operators.rollup import latest_mart_date as _latest_mart_date
 from ..operators.rollup import rollup_intervals as _rollup_intervals
 from ..functions.call_metrics import Regime
 from ..sources import tables
+from ..sources.landing import newest_day_of_files
 from ..sources.storage import new_work_database
 from . import data_quality, estimates, fact_reports, forecasting, lob_suggestions, mart_profiles, refresh, reruns
 from . import rollup_views as views
@@ -105,7 +105,9 @@ def offered_regime_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def latest_mart_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _latest_mart_date(_mart(spark, tables_dir))
+    """The newest day anywhere in the mart, read from file statistics instead of rows."""
+    newest = newest_day_of_files(spark, tables.table_path(tables_dir, tables.QUEUE_INTERVAL))
+    return spark.range(1).select(F.lit(newest).cast("date").alias("skilldatalastupdatedate"))
 
 
 # ------------------------------------------------------------ dimension views

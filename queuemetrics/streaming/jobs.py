@@ -9,8 +9,8 @@ exactly what it wrote before:
   touched days of a day-partitioned table with the merged totals;
 * the quarantine job splits each batch into clean and failing rows, written as
   that batch's partition of two tables;
-* the fact refresh job reruns the call-fact refresh for the days a batch
-  touches.
+* the fact refresh job keeps arrived rows by day and reruns the call-fact refresh
+  for the days a batch touches.
 
 All jobs stop after draining the files present at start (``availableNow``)
 unless a processing-time trigger is given, and resume from their checkpoint.
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from typing import Callable, Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +29,7 @@ from ..operators.sizing import broadcast_if_small
 from ..plans.data_quality import clean_interval_rows, flag_interval_rows, quarantined_interval_rows
 from ..plans.refresh import refresh_day_set
 from ..schemas import MART_SCHEMA
-from ..sources import sinks
+from ..sources import landing, sinks
 from ..sources.storage import ensure_checkpoint_dir, job_root
 
 TOTAL_MEASURES = ("entered", "accepted", "abandoned", "abandoned_invite")
@@ -105,13 +105,18 @@ def start_daily_queue_totals(
     return _start(totals, merge_day_totals(target_table), checkpoint, "update", processing_time)
 
 
-def _with_batch(df: DataFrame, stream: str, batch_id: int) -> DataFrame:
-    """Add the batch's partition key: a hash of the stream and its batch number.
+def _batch_key(stream: str, batch_id: int) -> Column:
+    """A hash of the stream and its batch number.
 
     Batch numbers restart with every new checkpoint, so on their own they would make
     one stream overwrite the batches of another.
     """
-    return df.withColumn("batch_id", F.xxhash64(F.lit(stream), F.lit(batch_id)))
+    return F.xxhash64(F.lit(stream), F.lit(batch_id))
+
+
+def _with_batch(df: DataFrame, stream: str, batch_id: int) -> DataFrame:
+    """Add the batch's partition key."""
+    return df.withColumn("batch_id", _batch_key(stream, batch_id))
 
 
 def split_batch(clean_table: str, quarantine_table: str, stream: str) -> Callable[[DataFrame, int], None]:
@@ -155,16 +160,21 @@ def start_interval_quarantine(
 
 
 def refresh_touched_days(
-    landing_dir: str, dim: DataFrame, fact_table: str, use_original_client: bool = True
+    mart_table: str, dim: DataFrame, fact_table: str, stream: str, use_original_client: bool = True
 ) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function: rebuild the fact days the batch touched, each under its month's run."""
+    """foreachBatch function: land the batch by day, then rebuild the fact days it touched, each under its month's run."""
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        days = [r[0] for r in batch.where(F.col("row_date").isNotNull()).select("row_date").distinct().collect()]
+        batch = batch.persist()
+        try:
+            days = [r[0] for r in batch.where(F.col("row_date").isNotNull()).select("row_date").distinct().collect()]
+            landing.land_rows(batch, mart_table, _batch_key(stream, batch_id))
+        finally:
+            batch.unpersist()
         if days:
-            mart = spark.read.schema(MART_SCHEMA).parquet(landing_dir)
-            refresh_day_set(mart, dim, fact_table, days, use_original_client)
+            stamp = F.lit(landing.newest_landed_day(spark, mart_table))
+            refresh_day_set(landing.landed_days(spark, mart_table, days), dim, fact_table, days, use_original_client, stamp)
 
     return refresh
 
@@ -178,8 +188,16 @@ def start_fact_refresh_by_arrival(
     use_original_client: bool = True,
     max_files_per_trigger: Optional[int] = None,
     processing_time: Optional[str] = None,
+    mart_table: Optional[str] = None,
 ) -> StreamingQuery:
-    """Keep ``fact_table`` current: each arriving batch refreshes the days it touches from the landed mart."""
+    """Keep ``fact_table`` current: each arriving batch refreshes the days it touches.
+
+    Arrived rows are kept by day in ``mart_table`` (by default the fact's name with ``_landed``),
+    so a batch reads back its own days and not the whole landing folder.
+    """
     checkpoint = checkpoint or f"{job_root(spark)}/streams/{fact_table}"
-    stream = interval_stream(spark, landing_dir, max_files_per_trigger).select("row_date")
-    return _start(stream, refresh_touched_days(landing_dir, dim, fact_table, use_original_client), checkpoint, "append", processing_time)
+    mart_table = mart_table or f"{fact_table}_landed"
+    landing.create_landed_mart(spark, mart_table)
+    stream = interval_stream(spark, landing_dir, max_files_per_trigger)
+    refresh = refresh_touched_days(mart_table, dim, fact_table, checkpoint, use_original_client)
+    return _start(stream, refresh, checkpoint, "append", processing_time)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from queuemetrics.plans.data_quality import flag_interval_rows, quarantined_interval_rows
 from queuemetrics.plans.refresh import refresh_day_set
 from queuemetrics.schemas import FACT_COLUMNS
-from queuemetrics.sources import sinks
+from queuemetrics.sources import landing, sinks
 from queuemetrics.sources.storage import new_job_dir, new_work_database
 from queuemetrics.streaming import jobs
 
@@ -30,22 +30,22 @@ def arrivals():
     return [first, second, third]
 
 
-def land(spark, landing, batch_rows):
-    mart_frame(spark, batch_rows).coalesce(1).write.mode("append").parquet(landing)
+def land(spark, folder, batch_rows):
+    mart_frame(spark, batch_rows).coalesce(1).write.mode("append").parquet(folder)
 
 
 def test_daily_totals_stream_resumes_without_double_counting(spark):
     root = new_job_dir(spark, "test-totals")
-    landing, ckpt = f"{root}/landing", f"{root}/ckpt"
+    folder, ckpt = f"{root}/landing", f"{root}/ckpt"
     table = f"{new_work_database(spark, 'test')}.totals_{uuid.uuid4().hex[:6]}"
     batches = arrivals()
-    land(spark, landing, batches[0])
-    jobs.start_daily_queue_totals(spark, landing, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    land(spark, folder, batches[0])
+    jobs.start_daily_queue_totals(spark, folder, table, ckpt, max_files_per_trigger=1).awaitTermination()
     for b in batches[1:]:
-        land(spark, landing, b)
-    jobs.start_daily_queue_totals(spark, landing, table, ckpt, max_files_per_trigger=1).awaitTermination()
+        land(spark, folder, b)
+    jobs.start_daily_queue_totals(spark, folder, table, ckpt, max_files_per_trigger=1).awaitTermination()
     # A restart with nothing new changes nothing.
-    jobs.start_daily_queue_totals(spark, landing, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    jobs.start_daily_queue_totals(spark, folder, table, ckpt, max_files_per_trigger=1).awaitTermination()
     got = canon(spark.table(table).select(*jobs.TOTALS_SCHEMA.fieldNames()).collect())
     everything = mart_frame(spark, [r for b in batches for r in b])
     expected = canon(jobs.daily_queue_totals(everything).select(*jobs.TOTALS_SCHEMA.fieldNames()).collect())
@@ -55,13 +55,13 @@ def test_daily_totals_stream_resumes_without_double_counting(spark):
 
 def test_quarantine_stream_matches_batch_validation(spark):
     root = new_job_dir(spark, "test-quarantine")
-    landing, ckpt = f"{root}/landing", f"{root}/ckpt"
+    folder, ckpt = f"{root}/landing", f"{root}/ckpt"
     db = new_work_database(spark, "test")
     clean, quarantine = f"{db}.clean", f"{db}.quarantine"
     batches = arrivals()
     for i, b in enumerate(batches):
-        land(spark, landing, b)
-        jobs.start_interval_quarantine(spark, landing, clean, quarantine, ckpt).awaitTermination()
+        land(spark, folder, b)
+        jobs.start_interval_quarantine(spark, folder, clean, quarantine, ckpt).awaitTermination()
     everything = mart_frame(spark, [r for b in batches for r in b])
     cols = ["row_date", "vq_name", "entered", "problem"]
     expected = canon(quarantined_interval_rows(flag_interval_rows(everything)).select(*cols).collect())
@@ -82,21 +82,48 @@ def test_a_second_stream_adds_to_the_quarantine_tables(spark):
 
 def test_fact_refresh_by_arrival_rebuilds_touched_days(spark):
     root = new_job_dir(spark, "test-arrival")
-    landing, ckpt = f"{root}/landing", f"{root}/ckpt"
+    folder, ckpt = f"{root}/landing", f"{root}/ckpt"
     db = new_work_database(spark, "test")
     streamed, batch = f"{db}.streamed", f"{db}.batch"
     dim = dim_frame(spark, [("vq_specialty_001", "rx specialty", "x", "x", "x", *ALL, 1)])
     batches = arrivals()
     for b in batches:
-        land(spark, landing, b)
-    jobs.start_fact_refresh_by_arrival(spark, landing, dim, streamed, ckpt, max_files_per_trigger=1).awaitTermination()
-    everything = spark.read.parquet(landing)
+        land(spark, folder, b)
+    jobs.start_fact_refresh_by_arrival(spark, folder, dim, streamed, ckpt, max_files_per_trigger=1).awaitTermination()
+    everything = spark.read.parquet(folder)
     refresh_day_set(everything, dim, batch, [D(2021, 3, 1), D(2021, 3, 2)])
     rows = lambda t: canon(spark.table(t).select(*FACT_COLUMNS).collect())
     assert rows(streamed) == rows(batch)
     assert spark.table(streamed).where(F.col("row_date") == D(2021, 3, 1)).count() == 2
 
 
+def test_landed_days_are_read_alone_and_a_repeated_batch_replaces_itself(spark):
+    table = f"{new_work_database(spark, 'test')}.landed"
+    landing.create_landed_mart(spark, table)
+    assert landing.newest_landed_day(spark, table) is None
+    for number, rows in enumerate(arrivals()):
+        landing.land_rows(mart_frame(spark, rows), table, F.lit(number))
+    landing.land_rows(mart_frame(spark, arrivals()[2]), table, F.lit(2))
+    assert spark.table(table).count() == sum(len(rows) for rows in arrivals())
+    assert landing.newest_landed_day(spark, table) == D(2021, 3, 2)
+    day = landing.landed_days(spark, table, [D(2021, 3, 1)])
+    assert sorted((r.vq_name, r.entered) for r in day.collect()) == [("vq_a", 2), ("vq_specialty_001", 2), ("vq_specialty_001", 4)]
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(row_date" in plan and "DataFilters: []" in plan
+
+
+def test_newest_day_of_files_with_and_without_statistics(spark):
+    rows = mart_frame(spark, [r for batch in arrivals() for r in batch]).repartition(3)
+    path, undated = new_job_dir(spark, "test-footers"), new_job_dir(spark, "test-undated")
+    rows.write.parquet(path)
+    assert landing.newest_day_of_files(spark, path) == D(2021, 3, 2)
+    # A file without any day has no statistics to go by.
+    rows.write.parquet(undated)
+    rows.where("row_date IS NULL").coalesce(1).write.mode("append").parquet(undated)
+    assert landing.newest_day_of_files(spark, undated) == D(2021, 3, 2)
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+
+
 def test_overwrite_partitions_replaces_only_present_partitions(spark):
     table = f"{new_work_database(spark, 'test')}.parts"
     df = spark.createDataFrame([(1, "a"), (2, "b")], "batch_id long, v string")
