@@ -19,9 +19,10 @@ from ..functions.cleansing import (
     resolve_lob,
     scrub_client_name,
 )
-from ..schemas import FACT_CASE_INSENSITIVE, FACT_COLUMNS
+from ..schemas import FACT_CASE_INSENSITIVE, FACT_COLUMNS, FACT_COPIES, FACT_DECIDING, FACT_PLACEHOLDERS
 from .dimension import build_lob_map
 from .enrich import assign_lob_versions, reportable_rollup_rows
+from .fingerprint import FINGERPRINT, row_fingerprint
 from .rollup import freshness_stamp, rollup_intervals
 from .sizing import DEFAULT_BROADCAST_ROWS, within_rows
 
@@ -72,26 +73,31 @@ def conform_fact(
     return rows.select(*[cols[name].alias(name) for name in FACT_COLUMNS], *carry)
 
 
-def distinct_fact_rows(
-    fact: DataFrame, ignore_case: Sequence[str] = FACT_CASE_INSENSITIVE, count_as: Optional[str] = None
-) -> DataFrame:
+def _equality(columns: Sequence[str], ignore_case: Sequence[str]) -> dict[str, Column]:
+    """Fingerprint of the rows' values, the case of ``ignore_case`` columns left out."""
+    return row_fingerprint([F.lower(c) if c in ignore_case else F.col(c) for c in columns])
+
+
+def distinct_fact_rows(fact: DataFrame, ignore_case: Sequence[str] = FACT_CASE_INSENSITIVE) -> DataFrame:
     """Remove duplicate fact rows, comparing ``ignore_case`` columns case-insensitively.
 
     Rows equal up to the case of those columns collapse into one, which keeps
     the smallest spelling tuple so reruns are repeatable. NULLs compare equal.
+    Rows are dealt out and sorted by a fingerprint, not by their many columns.
     Written as "first row per group" over a window, which Spark limits to one
-    row per group within each task before the shuffle. With ``count_as``, each
-    output row also says how many rows it stands for.
+    row per group within each task before the shuffle.
     """
-    exact = [c for c in fact.columns if c not in ignore_case]
-    lowered = {f"_ci_{c}": F.lower(F.col(c)) for c in ignore_case}
-    group = Window.partitionBy(*exact, *lowered).orderBy(*[F.col(c).asc_nulls_first() for c in ignore_case])
-    ranked = fact.withColumns(lowered).withColumn("_pick", F.row_number().over(group))
-    if count_as:
-        everything = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = ranked.withColumn(count_as, F.count(F.lit(1)).over(everything))
-    kept = ranked.where(F.col("_pick") == 1)
-    return kept.select(*fact.columns, *([count_as] if count_as else []))
+    group = Window.partitionBy(*FINGERPRINT).orderBy(*[F.col(c).asc_nulls_first() for c in ignore_case])
+    marked = fact.withColumns(_equality(fact.columns, ignore_case))
+    return marked.withColumn("_pick", F.row_number().over(group)).where(F.col("_pick") == 1).select(*fact.columns)
+
+
+def complete_fact(deciding: DataFrame, stamp: Column, carry: Sequence[str] = ()) -> DataFrame:
+    """Add the constants and copies to rows that hold the columns ``FACT_DECIDING``."""
+    fixed = {"metrictype": F.lit(C.METRIC_TYPE), "skilldatalastupdatedate": stamp.cast("date")}
+    fixed.update({c: F.lit(None).cast("long") for c in FACT_PLACEHOLDERS})
+    fixed.update({c: F.col(source) for c, source in FACT_COPIES.items()})
+    return deciding.select(*[fixed[c].alias(c) if c in fixed else c for c in FACT_COLUMNS], *carry)
 
 
 def scrub_fact_clients(fact: DataFrame) -> DataFrame:
@@ -111,18 +117,36 @@ def fact_from_labelled(
     use_original_client: Union[bool, Column],
     stamp: Column,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    carry: Sequence[str] = (),
-    count_as: Optional[str] = None,
     fits: Optional[bool] = None,
 ) -> DataFrame:
-    """Admission, offered filter, projection, case-insensitive distinct and scrub.
+    """Admission, offered filter, projection, case-insensitive distinct and scrub."""
+    rows = reportable_rollup_rows(labelled, dim, regime, run_start, broadcast_rows, fits)
+    deciding = conform_fact(rows, regime, use_original_client, stamp).select(*FACT_DECIDING)
+    return scrub_fact_clients(complete_fact(distinct_fact_rows(deciding), stamp))
+
+
+def fact_row_counts(
+    labelled: DataFrame,
+    dim: DataFrame,
+    regime: Regime,
+    run_start: Column,
+    use_original_client: Union[bool, Column],
+    report: Sequence[Union[str, Column]],
+    run: Sequence[str] = (),
+    fits: Optional[bool] = None,
+) -> DataFrame:
+    """One row per fact row, with only the columns of ``report`` and the reportable rows it merges (``copies``).
 
-    ``carry`` columns (such as a run label) pass through and keep runs apart in
-    the distinct; ``count_as`` adds how many reportable rows each fact row merges.
+    For audits that ask how many rows the de-duplication leaves, not what is in them:
+    fingerprints and the reported columns are exchanged, never whole rows. ``run`` columns
+    keep the rows of different runs apart. Reported columns may not depend on the case of a name.
     """
-    rows = reportable_rollup_rows(labelled, dim, regime, run_start, broadcast_rows, fits)
-    conformed = conform_fact(rows, regime, use_original_client, stamp, carry)
-    return scrub_fact_clients(distinct_fact_rows(conformed, count_as=count_as))
+    rows = reportable_rollup_rows(labelled, dim, regime, run_start, fits=fits)
+    deciding = conform_fact(rows, regime, use_original_client, F.lit(None), run).select(*FACT_DECIDING, *run)
+    marked = deciding.withColumns(_equality(deciding.columns, FACT_CASE_INSENSITIVE))
+    kept = marked.select(*FINGERPRINT, *report, *run)
+    counted = kept.groupBy(*kept.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return counted.drop(*FINGERPRINT)
 
 
 def labelled_rollup(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cleansing import client_key, is_countable_client
+from ..operators.fingerprint import FINGERPRINT, row_fingerprint
 from ..operators.sizing import broadcast_if_small
 
 
@@ -71,9 +72,13 @@ def late_arrival_profile(mart: DataFrame, late_after_hours: int = 24) -> DataFra
 
 
 def repeated_interval_rows(mart: DataFrame) -> DataFrame:
-    """Rows the load delivered more than once (all columns equal, NULLs equal), with their count."""
-    counted = mart.groupBy(*mart.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return counted.where(F.col("copies") > 1).select("row_date", "interval_start", "vq_name", "loaded_at", "copies")
+    """Rows the load delivered more than once (all columns equal, NULLs equal), with their count.
+
+    Rows are counted by fingerprint, so only that and the reported columns are shuffled.
+    """
+    reported = ("row_date", "interval_start", "vq_name", "loaded_at")
+    marked = mart.withColumns(row_fingerprint([F.col(c) for c in mart.columns])).select(*reported, *FINGERPRINT)
+    return marked.groupBy(*marked.columns).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select(*reported, "copies")
 
 
 def fact_to_mart_reconciliation(mart: DataFrame, fact: DataFrame) -> DataFrame:

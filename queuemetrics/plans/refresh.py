@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from .. import config as C
 from ..functions.call_metrics import Regime
-from ..operators.fact import build_call_fact, build_call_fact_by_month, fact_from_labelled, labelled_rollup
+from ..operators.fact import build_call_fact, build_call_fact_by_month, fact_from_labelled, fact_row_counts, labelled_rollup
 from ..functions.cleansing import scrub_client_name
 from ..operators.dimension import build_lob_map, dedupe_attributes, queue_exceptions
 from ..operators.rollup import freshness_stamp, rollup_intervals
@@ -237,17 +237,15 @@ def run_refresh_requests(
 def distinct_loss_audit(mart: DataFrame, dim: DataFrame, window: C.RunWindow) -> DataFrame:
     """Per day: offered calls before and after the final case-insensitive de-duplication.
 
-    One pass: the de-duplication counts the reportable rows each fact row
-    merges, so the offered total before it is the sum of offered x copies.
+    One pass: each fact row counts the reportable rows it merges, so the offered
+    total before the de-duplication is the sum of offered x copies.
     """
     fits = within_rows(dim, DEFAULT_BROADCAST_ROWS)
     labelled = labelled_rollup(mart, dim, window.start, window.end, fits=fits)
-    fact = fact_from_labelled(
-        labelled, dim, Regime.for_window(window), F.lit(window.start), window.use_original_client,
-        freshness_stamp(mart), count_as="_copies", fits=fits,
-    )
+    fact = fact_row_counts(
+        labelled, dim, Regime.for_window(window), F.lit(window.start), window.use_original_client, ["row_date", "offered"], fits=fits)
     per_day = fact.groupBy("row_date").agg(
-        F.sum(F.col("offered") * F.col("_copies")).alias("before"), F.sum("offered").alias("after")
+        F.sum(F.col("offered") * F.col("copies")).alias("before"), F.sum("offered").alias("after")
     )
     return per_day.select("row_date", "before", "after", (F.col("before") - F.col("after")).alias("lost"))
 
@@ -264,10 +262,8 @@ def window_split_difference(mart: DataFrame, dim: DataFrame, start, end, use_ori
     both = labelled.withColumn("_run", F.explode(F.array(F.lit("long"), F.lit("monthly"))))
     month_start = F.greatest(F.trunc(F.col("row_date"), "month"), F.lit(start))
     run_start = F.when(F.col("_run") == F.lit("long"), F.lit(start)).otherwise(month_start)
-    fact = fact_from_labelled(
-        both, dim, Regime.for_run_start(run_start), run_start, use_original_client, freshness_stamp(mart),
-        carry=("_run",), fits=fits,
-    )
+    fact = fact_row_counts(
+        both, dim, Regime.for_run_start(run_start), run_start, use_original_client, ["row_date", "offered"], run=["_run"], fits=fits)
     per_day = fact.groupBy("row_date").agg(
         F.sum(F.when(F.col("_run") == F.lit("long"), F.col("offered"))).alias("long"),
         F.sum(F.when(F.col("_run") == F.lit("monthly"), F.col("offered"))).alias("monthly"),
@@ -286,13 +282,13 @@ def client_attribution_shift(mart: DataFrame, dim: DataFrame, start, end) -> Dat
     fits = within_rows(dim, DEFAULT_BROADCAST_ROWS)
     labelled = labelled_rollup(mart, dim, start, end, fits=fits)
     both = labelled.withColumn("_original", F.explode(F.array(F.lit(True), F.lit(False))))
-    fact = fact_from_labelled(
-        both, dim, Regime.for_window(C.RunWindow(start, end)), F.lit(start), F.col("_original"), freshness_stamp(mart),
-        carry=("_original",), fits=fits,
-    )
+    client = F.lower(scrub_client_name("ent_client")).alias("client_key")
+    fact = fact_row_counts(
+        both, dim, Regime.for_window(C.RunWindow(start, end)), F.lit(start), F.col("_original"),
+        [F.trunc("row_date", "month").alias("month"), client, "offered"], run=["_original"], fits=fits)
     original = F.when(F.col("_original"), F.col("offered"))
     toll_free = F.when(~F.col("_original"), F.col("offered"))
-    per_client = fact.groupBy(F.trunc("row_date", "month").alias("month"), F.lower("ent_client").alias("client_key")).agg(
+    per_client = fact.groupBy("month", "client_key").agg(
         F.coalesce(F.sum(original), F.lit(0)).cast("long").alias("offered_original"),
         F.coalesce(F.sum(toll_free), F.lit(0)).cast("long").alias("offered_tollfree"),
     )

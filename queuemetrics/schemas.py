@@ -145,6 +145,15 @@ FACT_PLACEHOLDERS = (
     "abnafter20sec", "abnafter30sec", "maxinqueue",
 )
 
+# Fact columns that repeat another one under a second name.
+FACT_COPIES = {"abncalls": "abandoned", "offered_abr_denominator": "offered", "aht_denominator": "handled"}
+
+# Fact columns that decide whether two rows are equal; the rest are constants of a run and copies.
+FACT_DECIDING = tuple(
+    c for c in FACT_COLUMNS
+    if c not in ("metrictype", "skilldatalastupdatedate") and c not in FACT_PLACEHOLDERS and c not in FACT_COPIES
+)
+
 # Daily summary: grouping keys, maxima, sums (placeholders left out).
 SUMMARY_KEYS = ("row_date", "lob", "ent_client", "callcenter_segment")
 SUMMARY_MAXIMA = ("maxocwtime", "max_abandoned_time", "skilldatalastupdatedate")

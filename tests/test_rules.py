@@ -243,3 +243,10 @@ def test_distinct_and_scrub_are_separate_steps(spark):
     assert [tuple(r) for r in out] == [("A", "x"), ("b", "y")]
     fact = spark.createDataFrame([(" a\t", "b ")], "ent_client string, or_ent_client string")
     assert tuple(scrub_fact_clients(fact).first()) == ("a", "b")
+
+
+def test_rows_that_differ_only_in_where_a_value_stands_are_kept(spark):
+    df = spark.createDataFrame([("a", None, 1), (None, "a", 1), (None, "A", 1), (None, None, None), (None, None, None)],
+                               "vq_name string, other string, n long")
+    assert distinct_fact_rows(df, ignore_case=("vq_name",)).count() == 4
+    assert distinct_fact_rows(df, ignore_case=("vq_name", "other")).count() == 3
