@@ -150,11 +150,15 @@ def fact_row_counts(
 
 
 def labelled_rollup(
-    mart: DataFrame, dim: DataFrame, start, end, broadcast_rows: int = DEFAULT_BROADCAST_ROWS, fits: Optional[bool] = None
+    mart: DataFrame, dim: DataFrame, start, end, broadcast_rows: int = DEFAULT_BROADCAST_ROWS, fits: Optional[bool] = None,
+    rollup: Optional[DataFrame] = None,
 ) -> DataFrame:
-    """The daily rollup of ``[start, end]`` with the LOB bucket of every valid version."""
+    """The daily rollup of ``[start, end]`` with the LOB bucket of every valid version.
+
+    ``rollup`` gives the rollup of these days if it exists already.
+    """
     return assign_lob_versions(
-        rollup_intervals(mart, start, end), build_lob_map(dim), broadcast_rows, bounded_by=dim, fits=fits
+        rollup_intervals(mart, start, end) if rollup is None else rollup, build_lob_map(dim), broadcast_rows, bounded_by=dim, fits=fits
     )
 
 
@@ -164,15 +168,17 @@ def build_call_fact(
     window: C.RunWindow,
     stamp: Optional[Column] = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    rollup: Optional[DataFrame] = None,
 ) -> DataFrame:
     """The call fact rows a refresh of ``window`` writes.
 
     ``mart`` is the whole interval mart: the freshness stamp is its newest day
-    anywhere, not only inside the window. Pass ``stamp`` to skip that lookup.
+    anywhere, not only inside the window. Pass ``stamp`` to skip that lookup, and
+    ``rollup`` to start from a stored rollup of the window.
     """
     stamp = freshness_stamp(mart) if stamp is None else stamp
     fits = within_rows(dim, broadcast_rows)
-    labelled = labelled_rollup(mart, dim, window.start, window.end, broadcast_rows, fits)
+    labelled = labelled_rollup(mart, dim, window.start, window.end, broadcast_rows, fits, rollup)
     return fact_from_labelled(
         labelled, dim, Regime.for_window(window), F.lit(window.start), window.use_original_client, stamp,
         broadcast_rows, fits=fits,

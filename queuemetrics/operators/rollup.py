@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from ..schemas import ROLLUP_KEYS, ROLLUP_MEASURES
 from ..sources.tables import scan_interval_range
 
-_AGG = {"sum": F.sum, "max": F.max}
+# How the measures of a rollup are aggregated, and how two rollups of the same key are merged.
+MERGES = {"sum": F.sum, "max": F.max}
 
 
 def rollup_measures() -> list[Column]:
-    return [_AGG[agg](F.col(src)).alias(out) for out, src, agg in ROLLUP_MEASURES]
+    return [MERGES[agg](F.col(src)).alias(out) for out, src, agg in ROLLUP_MEASURES]
 
 
 def rollup_intervals(mart: DataFrame, start, end) -> DataFrame:

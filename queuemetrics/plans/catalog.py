@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..operators import dimension as dimops
+from ..operators import partial_rollup
 from ..operators.enrich import reportable_rollup_rows as _reportable
 from ..operators.fact import build_call_fact as _build_call_fact
 from ..operators.fact import labelled_rollup
@@ -51,6 +52,14 @@ def rollup_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rollup(spark, tables_dir)
 
 
+def rollup_of_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same rollup, merged from one stored rollup per quarter in which rows arrived."""
+    table = f"{new_work_database(spark, 'rollup')}.partial_rollup"
+    partial_rollup.create_partial_rollup(spark, table)
+    partial_rollup.store_deliveries(_mart(spark, tables_dir), table, F.year("loaded_at") * 10 + F.quarter("loaded_at"))
+    return partial_rollup.merged_rollup(spark, table, REPORT_WINDOW.start, REPORT_WINDOW.end)
+
+
 def select_client_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return views.select_client_columns(_rollup(spark, tables_dir))
 

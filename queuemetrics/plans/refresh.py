@@ -12,7 +12,7 @@ import datetime as dt
 from dataclasses import dataclass
 from typing import Optional
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,15 +111,16 @@ def refresh_day_set(
     return days
 
 
-def scrub_clients_in_range(spark, fact_table: str, start, end) -> int:
+def scrub_clients_in_range(spark: SparkSession, fact_table: str, start, end) -> DataFrame:
     """Scrub ``ent_client`` and ``or_ent_client`` of fact rows already in days ``start``..``end``.
 
-    Repairs days an audit finds still holding control characters or outer
-    spaces, without rebuilding them from the mart.
+    Repairs rows that still hold control characters or outer spaces, without rebuilding their
+    days from the mart. Returns the repaired days with their repaired rows (``scrubbed_rows``)
+    and all their rows; days without such rows are not rewritten.
     """
-    return sinks.update_day_range(
-        spark, fact_table, start, end, {c: scrub_client_name(c) for c in ("ent_client", "or_ent_client")}
-    )
+    done = sinks.update_changed_days(
+        spark, fact_table, start, end, {c: scrub_client_name(c) for c in ("ent_client", "or_ent_client")})
+    return spark.createDataFrame(done, "row_date date, scrubbed_rows long, total_rows long")
 
 
 def register_stage_views(mart: DataFrame, dim: DataFrame, window: C.RunWindow, prefix: str = "") -> dict[str, DataFrame]:

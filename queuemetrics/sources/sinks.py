@@ -13,6 +13,8 @@ per table, which is how a scheduled refresh runs.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,6 +116,25 @@ def update_day_range(
     return replace_day_range(current.withColumns(assignments), table, start, end, day_column).count()
 
 
+def update_changed_days(
+    spark: SparkSession, table: str, start, end, assignments: dict, day_column: str = DAY
+) -> list[tuple[dt.date, int, int]]:
+    """Like ``update_day_range``, but rewrites only the days on which a value changes.
+
+    Returns each rewritten day with its changed rows and all its rows. The files of the other
+    days stay as they are. Finding the days reads the assigned columns only.
+    """
+    rows = spark.table(table).where(F.col(day_column).between(F.lit(start), F.lit(end)))
+    same = [F.col(column).eqNullSafe(value) for column, value in assignments.items()]
+    counts = rows.groupBy(day_column).agg(F.count_if(~reduce(and_, same)).alias("changed"), F.count(F.lit(1)).alias("total"))
+    # At most one row per calendar day.
+    changed = sorted(tuple(r) for r in counts.where("changed > 0").collect())
+    if changed:
+        days = [day for day, _, _ in changed]
+        replace_days(rows.where(F.col(day_column).isin(days)).withColumns(assignments), table, days, day_column)
+    return changed
+
+
 def create_partitioned_table(spark: SparkSession, table: str, schema: T.StructType, partition_column: str) -> None:
     """Create an empty Parquet table partitioned by ``partition_column``, unless it exists."""
     create_day_table(spark, table, schema, partition_column)

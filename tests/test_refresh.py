@@ -177,13 +177,32 @@ def test_failed_replacement_leaves_the_table_as_it_was(spark, target):
     assert table_rows(spark, target) == before
 
 
-def test_update_day_range_scrubs_only_its_days(spark, target):
+def files_by_day(spark, table):
+    rows = spark.table(table).select("row_date", F.input_file_name().alias("file")).distinct().collect()
+    return {r.row_date: r.file for r in rows}
+
+
+def test_scrub_rewrites_only_days_that_need_it(spark, target):
     from queuemetrics.plans.refresh import scrub_clients_in_range
 
-    assert scrub_clients_in_range(spark, target, D(2021, 3, 1), D(2021, 3, 2)) == 2
+    sinks.overwrite_partitions(fact_frame(spark, [
+        old_fact_row(D(2021, 3, 1), "Clean"), old_fact_row(D(2021, 3, 1), None),
+        old_fact_row(D(2021, 3, 2), "Clean"), old_fact_row(D(2021, 3, 2), " Outer"), old_fact_row(D(2021, 3, 2), "No\u00a0break")]), target)
+    before = files_by_day(spark, target)
+    done = scrub_clients_in_range(spark, target, D(2021, 3, 1), D(2021, 3, 3))
+    assert [tuple(r) for r in done.collect()] == [(D(2021, 3, 2), 2, 3)]
+    after = files_by_day(spark, target)
+    assert {day for day in before if before[day] != after[day]} == {D(2021, 3, 2)}
+    clients = canon(spark.table(target).select("row_date", "ent_client").collect())
+    assert clients == canon([(D(2021, 2, 28), "Old\tName"), (D(2021, 3, 1), "Clean"), (D(2021, 3, 1), None), (D(2021, 3, 2), "Clean"),
+                             (D(2021, 3, 2), "Outer"), (D(2021, 3, 2), "Nobreak"), (D(2021, 3, 4), "Old\tName")])
+    assert scrub_clients_in_range(spark, target, D(2021, 3, 1), D(2021, 3, 3)).collect() == []
+
+
+def test_update_day_range_rewrites_only_its_days(spark, target):
+    assert sinks.update_day_range(spark, target, D(2021, 3, 1), D(2021, 3, 2), {"ent_client": F.lit("x")}) == 2
     clients = {r.row_date: r.ent_client for r in spark.table(target).collect()}
-    assert clients == {D(2021, 2, 28): "Old\tName", D(2021, 3, 1): "OldName", D(2021, 3, 2): "OldName",
-                       D(2021, 3, 4): "Old\tName"}
+    assert clients == {D(2021, 2, 28): "Old\tName", D(2021, 3, 1): "x", D(2021, 3, 2): "x", D(2021, 3, 4): "Old\tName"}
 
 
 def test_stage_views_are_registered(spark):
