@@ -44,6 +44,27 @@ def assign_lob_versions(
     return rollup.join(versions, on, "left").drop("_map_vq_name", "_map_start", "_map_end")
 
 
+def with_exception_expiry(
+    rows: DataFrame, dim: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS, fits: Optional[bool] = None
+) -> DataFrame:
+    """Add ``exception_until``, the day up to which the row's queue is exempt from the name exclusion.
+
+    The exception table has one row per queue name, so the join never multiplies rows.
+    """
+    exempt_until = broadcast_if_small(
+        exception_expiry(dim).select(F.col("vq_name").alias("_exc_vq_name"), "exception_until"),
+        broadcast_rows,
+        bounded_by=dim,
+        fits=fits,
+    )
+    return rows.join(exempt_until, F.col("vq_name") == F.col("_exc_vq_name"), "left").drop("_exc_vq_name")
+
+
+def is_admitted(run_start: Column) -> Column:
+    """True when the queue passes the transfer/shared-IVR exclusion or is exempt on ``run_start``."""
+    return passes_name_exclusion() | F.coalesce(F.col("exception_until") >= run_start, F.lit(False))
+
+
 def admit_queues(
     rows: DataFrame,
     dim: DataFrame,
@@ -54,18 +75,9 @@ def admit_queues(
     """Keep rows whose queue passes the transfer/shared-IVR exclusion or is exempt.
 
     A queue is exempt when an exception version of it expires on or after the
-    run start. ``run_start`` may differ per row. The exception table has one
-    row per queue name, so the join never multiplies rows.
+    run start. ``run_start`` may differ per row.
     """
-    exempt_until = broadcast_if_small(
-        exception_expiry(dim).select(F.col("vq_name").alias("_exc_vq_name"), "exception_until"),
-        broadcast_rows,
-        bounded_by=dim,
-        fits=fits,
-    )
-    joined = rows.join(exempt_until, F.col("vq_name") == F.col("_exc_vq_name"), "left")
-    exempt = F.coalesce(F.col("exception_until") >= run_start, F.lit(False))
-    return joined.where(passes_name_exclusion() | exempt).drop("_exc_vq_name", "exception_until")
+    return with_exception_expiry(rows, dim, broadcast_rows, fits).where(is_admitted(run_start)).drop("exception_until")
 
 
 def keep_offered(rows: DataFrame, regime: Regime) -> DataFrame:

@@ -24,7 +24,7 @@ from ..functions.call_metrics import Regime
 from ..sources import tables
 from ..sources.landing import newest_day_of_files
 from ..sources.storage import new_work_database
-from . import data_quality, estimates, fact_reports, forecasting, lob_suggestions, mart_profiles, refresh, reruns
+from . import data_quality, estimates, fact_reports, forecasting, lob_suggestions, mart_profiles, refresh, reruns, stage_audit
 from . import rollup_views as views
 
 # Standard reporting window: a run over the newer formulas, reporting ent_client.
@@ -302,6 +302,12 @@ def distinct_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.distinct_loss_audit(_mart(spark, tables_dir), _dim(spark, tables_dir), REPORT_WINDOW)
 
 
+def refresh_stage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and handled calls per month after each step of the standard refresh."""
+    database = new_work_database(spark, "stages")
+    return stage_audit.refresh_stage_audit(_mart(spark, tables_dir), _dim(spark, tables_dir), REPORT_WINDOW, database)
+
+
 def window_split_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.window_split_difference(_mart(spark, tables_dir), _dim(spark, tables_dir), *FULL_SPAN)
 
