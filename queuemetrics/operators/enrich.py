@@ -9,39 +9,40 @@ from pyspark.sql import functions as F
 
 from ..functions.call_metrics import Regime
 from .dimension import exception_expiry, passes_name_exclusion, queue_exceptions
-from .sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from .sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, within_rows
 
 
 def assign_lob_versions(
     rollup: DataFrame,
     lob_map: DataFrame,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    bounded_by: DataFrame = None,
+    bounded_by: Optional[DataFrame] = None,
     fits: Optional[bool] = None,
+    days: Optional[tuple] = None,
 ) -> DataFrame:
     """Left join each rollup row to every LOB-map version valid on its day.
 
     Equality on the queue name plus an inclusive range test on ``row_date``.
     Unmatched rows keep a NULL ``lobbucket``; overlapping versions fan out (one
     output row per matching version), so this is not an as-of join. The map is
-    broadcast when its size allows, which also keeps a hot queue from landing
-    in a single shuffle partition.
+    broadcast when its size allows. A larger one is spread over the months that its
+    versions cover within ``days`` (first and last), so that the rows of a hot queue
+    are dealt out by month instead of meeting in one task.
     """
-    versions = broadcast_if_small(
-        lob_map.select(
-            F.col("vq_name").alias("_map_vq_name"),
-            "lobbucket",
-            F.col("startdate").alias("_map_start"),
-            F.col("enddate").alias("_map_end"),
-        ),
-        broadcast_rows,
-        bounded_by,
-        fits,
-    )
-    on = (F.col("vq_name") == F.col("_map_vq_name")) & F.col("row_date").between(
-        F.col("_map_start"), F.col("_map_end")
-    )
-    return rollup.join(versions, on, "left").drop("_map_vq_name", "_map_start", "_map_end")
+    versions = lob_map.select(
+        F.col("vq_name").alias("_map_vq_name"), "lobbucket", F.col("startdate").alias("_map_start"), F.col("enddate").alias("_map_end"))
+    on = (F.col("vq_name") == F.col("_map_vq_name")) & F.col("row_date").between(F.col("_map_start"), F.col("_map_end"))
+    if fits is None:
+        fits = within_rows(lob_map if bounded_by is None else bounded_by, broadcast_rows)
+    if fits:
+        versions = F.broadcast(versions)
+    elif days:
+        first, last = F.greatest("_map_start", F.lit(days[0])), F.least("_map_end", F.lit(days[1]))
+        months = F.sequence(F.trunc(first, "month"), last, F.expr("INTERVAL 1 MONTH"))
+        covered = (F.col("_map_start") <= F.col("_map_end")) & (first <= last)
+        versions = versions.where(covered).withColumn("_map_month", F.explode(months))
+        on = on & (F.trunc("row_date", "month") == F.col("_map_month"))
+    return rollup.join(versions, on, "left").drop("_map_vq_name", "_map_start", "_map_end", "_map_month")
 
 
 def with_exception_expiry(

@@ -158,7 +158,7 @@ def labelled_rollup(
     ``rollup`` gives the rollup of these days if it exists already.
     """
     return assign_lob_versions(
-        rollup_intervals(mart, start, end) if rollup is None else rollup, build_lob_map(dim), broadcast_rows, bounded_by=dim, fits=fits
+        rollup_intervals(mart, start, end) if rollup is None else rollup, build_lob_map(dim), broadcast_rows, bounded_by=dim, fits=fits, days=(start, end)
     )
 
 

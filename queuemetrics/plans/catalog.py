@@ -24,7 +24,7 @@ from ..functions.call_metrics import Regime
 from ..sources import tables
 from ..sources.landing import newest_day_of_files
 from ..sources.storage import new_work_database
-from . import data_quality, estimates, fact_reports, forecasting, lob_suggestions, mart_profiles, refresh, reruns, stage_audit
+from . import data_quality, estimates, fact_reports, forecasting, lob_suggestions, mart_profiles, refresh, reruns, staffing, stage_audit
 from . import rollup_views as views
 
 # Standard reporting window: a run over the newer formulas, reporting ent_client.
@@ -235,6 +235,11 @@ def interval_load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart_profiles.interval_load_profile(_mart(spark, tables_dir))
 
 
+def agents_needed_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agents that each team needs per weekday and half-hour to answer 80% of calls within 20 seconds."""
+    return staffing.agents_needed_by_team(_mart(spark, tables_dir))
+
+
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart_profiles.late_arrival_profile(_mart(spark, tables_dir))
 

@@ -52,11 +52,13 @@ def summary_schema(fact_schema: T.StructType = FACT_SCHEMA) -> T.StructType:
 def refresh_summary_day(fact: DataFrame, summary_table: str, start, end) -> DataFrame:
     """Replace days ``start``..``end`` of the summary table with a fresh summary of ``fact``.
 
+    Days whose summary stays the same are not rewritten, so jobs that follow changed files see
+    only the days that changed.
     Returns the summary rows of the window as the table now holds them.
     """
     spark = fact.sparkSession
     sinks.create_day_table(spark, summary_table, summary_schema())
-    sinks.replace_day_range(summarize_day(fact, start, end), summary_table, start, end)
+    sinks.replace_day_range(summarize_day(fact, start, end), summary_table, start, end, only_changed=True)
     return spark.table(summary_table).where(in_day_range(start, end)).select(*SUMMARY_COLUMNS)
 
 
@@ -118,24 +120,28 @@ def scrub_clients_in_range(spark: SparkSession, fact_table: str, start, end) ->
     days from the mart. Returns the repaired days with their repaired rows (``scrubbed_rows``)
     and all their rows; days without such rows are not rewritten.
     """
-    done = sinks.update_changed_days(
-        spark, fact_table, start, end, {c: scrub_client_name(c) for c in ("ent_client", "or_ent_client")})
+    rows = spark.table(fact_table).where(in_day_range(start, end))
+    done = sinks.update_changed_days(rows, fact_table, {c: scrub_client_name(c) for c in ("ent_client", "or_ent_client")})
     return spark.createDataFrame(done, "row_date date, scrubbed_rows long, total_rows long")
 
 
-def register_stage_views(mart: DataFrame, dim: DataFrame, window: C.RunWindow, prefix: str = "") -> dict[str, DataFrame]:
-    """Register the refresh's intermediate tables as temporary views for inspection.
-
-    Views: ``distinct_attributes``, ``queue_exceptions``, ``daily_rollup`` and
-    ``lob_map`` (each name prefixed with ``prefix``). They stay lazy: a view is
-    computed only when queried.
-    """
-    stages = {
+def stage_frames(mart: DataFrame, dim: DataFrame, window: C.RunWindow) -> dict[str, DataFrame]:
+    """The refresh's intermediate tables by name, not computed yet."""
+    return {
         "distinct_attributes": dedupe_attributes(dim),
         "queue_exceptions": queue_exceptions(dim, window.start),
         "daily_rollup": rollup_intervals(mart, window.start, window.end),
         "lob_map": build_lob_map(dim),
     }
+
+
+def register_stage_views(mart: DataFrame, dim: DataFrame, window: C.RunWindow, prefix: str = "") -> dict[str, DataFrame]:
+    """Register the refresh's intermediate tables as temporary views for inspection.
+
+    The view names are those of ``stage_frames`` after ``prefix``. They stay lazy: a view is
+    computed only when queried.
+    """
+    stages = stage_frames(mart, dim, window)
     for name, df in stages.items():
         df.createOrReplaceTempView(f"{prefix}{name}")
     return stages

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions.call_metrics import Regime
-from ..operators.dimension import build_lob_map, dedupe_attributes, queue_exceptions
 from ..operators.enrich import assign_lob_versions, is_admitted, with_exception_expiry
 from ..operators.fact import fact_row_counts
-from ..operators.rollup import rollup_intervals
 from ..operators.sizing import DEFAULT_BROADCAST_ROWS, within_rows
 from ..sources.tables import in_day_range
+from .refresh import stage_frames
 
 STAGES = ("mart", "rollup", "labelled", "admitted", "offered", "fact")
 
@@ -20,15 +19,10 @@ STAGES = ("mart", "rollup", "labelled", "admitted", "offered", "fact")
 def stage_tables(mart: DataFrame, dim: DataFrame, window: C.RunWindow, database: str) -> dict[str, DataFrame]:
     """Write the intermediate tables of a refresh to ``database``, in place of those of the last run.
 
-    Tables: ``distinct_attributes``, ``queue_exceptions``, ``daily_rollup`` and ``lob_map``.
+    The tables have the names of ``stage_frames``.
     """
     spark = mart.sparkSession
-    stages = {
-        "distinct_attributes": dedupe_attributes(dim),
-        "queue_exceptions": queue_exceptions(dim, window.start),
-        "daily_rollup": rollup_intervals(mart, window.start, window.end),
-        "lob_map": build_lob_map(dim),
-    }
+    stages = stage_frames(mart, dim, window)
     for name, df in stages.items():
         df.write.format("parquet").mode("overwrite").saveAsTable(f"{database}.{name}")
     return {name: spark.table(f"{database}.{name}") for name in stages}

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.fingerprint import FINGERPRINT, row_fingerprint
 from .storage import new_job_dir
 
 DAY = "row_date"
@@ -73,26 +74,42 @@ def guard_day_range(df: DataFrame, start, end, day_column: str = DAY) -> DataFra
     return df.withColumn(day_column, checked.cast("date"))
 
 
-def _swap_in(df: DataFrame, table: str, old_days: Iterable[dt.date], day_column: str) -> DataFrame:
+def _day_prints(rows: DataFrame, columns: Sequence[str], day_column: str) -> dict:
+    """A fingerprint of each day's rows that doesn't depend on their order; one entry per calendar day."""
+    printed = rows.withColumns(row_fingerprint([F.col(c) for c in columns]))
+    sums = [F.sum(F.col(c).cast("decimal(20,0)")) for c in FINGERPRINT]
+    return {row[0]: tuple(row)[1:] for row in printed.groupBy(day_column).agg(F.count(F.lit(1)), *sums).collect()}
+
+
+def _swap_in(df: DataFrame, table: str, old_days: Iterable[dt.date], day_column: str, only_changed: bool = False) -> DataFrame:
     """Store ``df``, overwrite the days it covers and drop those of ``old_days`` it lacks.
 
-    Returns the stored rows. ``df`` may read ``table``: it is computed before any day changes.
+    With ``only_changed``, days whose rows are what they were are left alone. Returns the
+    stored rows. ``df`` may read ``table``: it is computed before any day changes.
     """
     spark = df.sparkSession
     path = new_job_dir(spark, "replacement")
     df.write.parquet(path)
     fresh = spark.read.schema(df.schema).parquet(path)
     covered = {row[0] for row in fresh.select(day_column).distinct().collect()}
-    if covered:
-        overwrite_partitions(fresh, table, day_column)
+    changed = covered
+    if only_changed:
+        columns = spark.table(table).columns
+        new, old = (_day_prints(rows, columns, day_column) for rows in (fresh, spark.table(table).where(F.col(day_column).isin(covered))))
+        changed = {day for day in covered if new[day] != old.get(day)}
+    if changed:
+        overwrite_partitions(fresh if changed == covered else fresh.where(F.col(day_column).isin(changed)), table, day_column)
     drop_days(spark, table, [d for d in old_days if d not in covered], day_column)
     return fresh
 
 
-def replace_day_range(df: DataFrame, table: str, start, end, day_column: str = DAY) -> DataFrame:
-    """Replace days ``start``..``end`` of ``table`` with the rows of ``df``; returns them as stored."""
+def replace_day_range(df: DataFrame, table: str, start, end, day_column: str = DAY, only_changed: bool = False) -> DataFrame:
+    """Replace days ``start``..``end`` of ``table`` with the rows of ``df``; returns them as stored.
+
+    With ``only_changed``, days that already hold exactly these rows keep their files.
+    """
     old = [d for d in table_days(df.sparkSession, table, day_column) if start <= d <= end]
-    return _swap_in(guard_day_range(df, start, end, day_column), table, old, day_column)
+    return _swap_in(guard_day_range(df, start, end, day_column), table, old, day_column, only_changed)
 
 
 def replace_days(df: DataFrame, table: str, days: Sequence[dt.date], day_column: str = DAY) -> None:
@@ -116,22 +133,22 @@ def update_day_range(
     return replace_day_range(current.withColumns(assignments), table, start, end, day_column).count()
 
 
-def update_changed_days(
-    spark: SparkSession, table: str, start, end, assignments: dict, day_column: str = DAY
-) -> list[tuple[dt.date, int, int]]:
-    """Like ``update_day_range``, but rewrites only the days on which a value changes.
+def update_changed_days(rows: DataFrame, table: str, assignments: dict, day_column: str = DAY) -> list[tuple[dt.date, int, int]]:
+    """Rewrite columns of ``table``, but only on the days on which a value changes.
 
-    Returns each rewritten day with its changed rows and all its rows. The files of the other
-    days stay as they are. Finding the days reads the assigned columns only.
+    ``rows`` are all rows of the days in question, read from ``table``; they may have further
+    columns for the expressions in ``assignments``. Returns each rewritten day with its changed
+    rows and all its rows. The files of the other days stay as they are.
     """
-    rows = spark.table(table).where(F.col(day_column).between(F.lit(start), F.lit(end)))
+    spark = rows.sparkSession
     same = [F.col(column).eqNullSafe(value) for column, value in assignments.items()]
     counts = rows.groupBy(day_column).agg(F.count_if(~reduce(and_, same)).alias("changed"), F.count(F.lit(1)).alias("total"))
     # At most one row per calendar day.
     changed = sorted(tuple(r) for r in counts.where("changed > 0").collect())
     if changed:
         days = [day for day, _, _ in changed]
-        replace_days(rows.where(F.col(day_column).isin(days)).withColumns(assignments), table, days, day_column)
+        new = rows.where(F.col(day_column).isin(days)).withColumns(assignments).select(*spark.table(table).columns)
+        replace_days(new, table, days, day_column)
     return changed
 
 
