@@ -20,6 +20,7 @@ from ..functions.cleansing import (
     scrub_client_name,
 )
 from ..schemas import FACT_CASE_INSENSITIVE, FACT_COLUMNS, FACT_COPIES, FACT_DECIDING, FACT_PLACEHOLDERS
+from ..sources.tables import scan_interval_range
 from .dimension import build_lob_map
 from .enrich import assign_lob_versions, reportable_rollup_rows
 from .fingerprint import FINGERPRINT, row_fingerprint
@@ -162,6 +163,15 @@ def labelled_rollup(
     )
 
 
+def labelled_values(mart: DataFrame, dim: DataFrame, start, end, *columns: str) -> DataFrame:
+    """The distinct days, queues and ``columns`` of mart rows in ``[start, end]``, with the bucket of every valid version.
+
+    For questions about which labels occur: a rollup and its measures are not needed for them.
+    """
+    values = scan_interval_range(mart, start, end).select("row_date", "vq_name", *columns).distinct()
+    return assign_lob_versions(values, build_lob_map(dim), bounded_by=dim, days=(start, end))
+
+
 def build_call_fact(
     mart: DataFrame,
     dim: DataFrame,

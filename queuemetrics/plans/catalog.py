@@ -18,7 +18,7 @@ from ..operators import dimension as dimops
 from ..operators import partial_rollup
 from ..operators.enrich import reportable_rollup_rows as _reportable
 from ..operators.fact import build_call_fact as _build_call_fact
-from ..operators.fact import labelled_rollup
+from ..operators.fact import labelled_rollup, labelled_values
 from ..operators.rollup import rollup_intervals as _rollup_intervals
 from ..functions.call_metrics import Regime
 from ..sources import tables
@@ -82,7 +82,9 @@ def assign_lob_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_lob_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return views.resolve_lob_segments(assign_lob_versions(spark, tables_dir))
+    window = REPORT_WINDOW
+    return views.resolve_lob_segments(
+        labelled_values(_mart(spark, tables_dir), _dim(spark, tables_dir), window.start, window.end, "ent_sector"))
 
 
 def unmapped_queue_days(spark: SparkSession, tables_dir: str) -> DataFrame:

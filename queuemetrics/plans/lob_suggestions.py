@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.dimension import build_lob_map
-from ..operators.fact import labelled_rollup
+from ..operators.fact import labelled_values
 
 
 def name_tokens(name: str = "vq_name") -> Column:
@@ -95,8 +95,8 @@ def mapped_queue_labels(dim: DataFrame) -> DataFrame:
 
 
 def unmapped_queues(mart: DataFrame, dim: DataFrame, start, end) -> DataFrame:
-    """Mart queues none of whose rollup rows in ``[start, end]`` finds a LOB bucket."""
-    labelled = labelled_rollup(mart, dim, start, end).where(F.col("vq_name").isNotNull())
+    """Mart queues none of whose rows in ``[start, end]`` finds a LOB bucket."""
+    labelled = labelled_values(mart, dim, start, end).where(F.col("vq_name").isNotNull())
     per_queue = labelled.groupBy("vq_name").agg(F.count(F.col("lobbucket")).alias("_mapped"))
     return per_queue.where(F.col("_mapped") == 0).select("vq_name")
 

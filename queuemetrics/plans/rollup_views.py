@@ -71,7 +71,7 @@ def function_from_queue_names(mart: DataFrame) -> DataFrame:
 
 
 def resolve_lob_segments(labelled: DataFrame) -> DataFrame:
-    """Every distinct (bucket, sector) pair of labelled rollup rows with the reported LOB and segment."""
+    """Every distinct (bucket, sector) pair of labelled rows with the reported LOB and segment."""
     pairs = labelled.select("lobbucket", "ent_sector").distinct()
     return pairs.select(
         "lobbucket",
