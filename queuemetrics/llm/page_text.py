@@ -26,16 +26,22 @@ from pyspark.sql import functions as F
 
 from queuemetrics.llm.common import once, texts_of
 
-# Elements whose content is never part of an article's text.
-LEFT_OUT = set("""aside audio button canvas datalist dialog embed fieldset footer form head iframe input label
-    legend map math menu meter nav noscript object optgroup option picture progress search select svg
-    template textarea video""".split())
-# Words in a class, id or role that mark such an element.
-MARKS = re.compile(r"""(?:^|[\s_-])(?:ad|ads|advert\w*|adbox|adsense|banner|breadcrumbs?|comments?|commentlist|complementary|
-    contentinfo|cookies?|consent|disqus|dialog|disclaimer|footer|gdpr|hidden|legal|masthead|menu|modal|nav|navbar|navigation|
-    newsletter|notice|notification|outbrain|pager|pagination|popup|promo\w*|recommend\w*|related|replies|reply|responses|
-    search|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|subscription|taboola|toolbar|topbar|widget\w*)
-    (?:$|[\s_-])""", re.I | re.X)
+# Elements whose content is never part of an article's text: those that end a block of text,
+# and those that may stand inside a sentence.
+LEFT_OUT = set("aside datalist dialog fieldset footer form head legend menu nav optgroup option search".split())
+LEFT_OUT_INLINE = set("""annotation annotation-xml audio button canvas embed iframe input label map meter noscript object
+    picture progress select svg template textarea video""".split())
+# Words for such elements in a class, id or role.
+MARKS = re.compile(r"""ad|ads|advert\w*|adbox|adsense|banner|breadcrumbs?|comments?|commentlist|complementary|contentinfo|
+    cookies?|consent|disqus|dialog|disclaimer|footer|gdpr|hidden|legal|masthead|menu|modal|nav|navbar|navigation|newsletter|
+    notice|notification|outbrain|pager|pagination|popup|promo\w*|recommend\w*|related|replies|reply|responses|search|share|
+    sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|subscription|taboola|toolbar|topbar|widgets?""", re.I | re.X)
+# Words that may stand beside a mark in one name, as in "site-footer" or "related-posts". Any other
+# word makes the name one of a topic, as in "market-share" or "related-work".
+BESIDE_MARKS = re.compile(r"""\d*|area|articles?|bar|block|bottom|box|buttons?|container|content|form|global|inner|items?|js|left|
+    links?|list|main|overlay|page|panel|posts?|primary|right|secondary|section|site|slot|stories|thread|top|unit|wrap|wrapper""", re.I | re.X)
+# Headings often take their id from their words, and paragraphs are an article's own.
+NEVER_MARKED = set("html h1 h2 h3 h4 h5 h6 p".split())
 # Marks of parts that often hold articles of their own, such as comments and teasers.
 OTHER_ARTICLES = re.compile(r"comment|disqus|repl(?:y|ies)|responses|related|recommend|outbrain|taboola|promo|sponsor", re.I)
 # Elements that start and end a block of text.
@@ -64,17 +70,28 @@ _hidden = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|di
 
 def _left_out(name: str, attributes: str, inside: list[str]) -> bool:
     """Whether an element is left out of the text whatever it holds."""
-    if name in LEFT_OUT or name == "header" and not {"article", "main"} & set(inside):
+    if name in LEFT_OUT or name in LEFT_OUT_INLINE or name == "header" and not {"article", "main"} & set(inside):
         return True
     return bool(attributes) and name not in ("html", "body", "article", "main") and bool(_hidden.search(attributes))
 
 
+def _is_mark(name: str) -> bool:
+    """Whether a class, id or role, taken as a whole, names a part that is no article."""
+    parts = re.split("[-_]+", name)
+    return any(map(MARKS.fullmatch, parts)) and all(MARKS.fullmatch(part) or BESIDE_MARKS.fullmatch(part) for part in parts)
+
+
 def _marks(name: str, attributes: str) -> str:
     """The class, id and role of an element if they say that it is no part of an article."""
-    if not attributes or name in ("html", "body", "article", "main") and "comment" not in attributes.lower():
+    if not attributes or name in NEVER_MARKED or name in ("body", "article", "main") and "comment" not in attributes.lower():
         return ""
     said = " ".join(a or b or c for a, b, c in _named.findall(attributes))
-    return said if MARKS.search(said) else ""
+    return said if any(map(_is_mark, said.split())) else ""
+
+
+def _gap(name: str) -> str:
+    """The item that stands for an element left out; only some end the block of text around them."""
+    return "left out" if name in BLOCKS or name in LEFT_OUT else "left out inline"
 
 
 def page_items(page: str) -> list[tuple[str, str, int]]:
@@ -119,8 +136,8 @@ def page_items(page: str) -> list[tuple[str, str, int]]:
                 close(at + 1)
                 if left_out is not None and at <= left_out:
                     left_out = None
-                    add("left out")
-                elif left_out is None:
+                    add(_gap(name))
+                elif left_out is None and "math" not in open_elements:
                     add(f"tag {name}")
                 close(at)
                 continue
@@ -132,7 +149,7 @@ def page_items(page: str) -> list[tuple[str, str, int]]:
             if name not in VOID and not attributes.endswith("/"):
                 if left_out is None and _left_out(name, attributes, open_elements):
                     left_out = len(open_elements)
-                    add("left out")
+                    add(_gap(name))
                 elif left_out is None:
                     marks = _marks(name, attributes)
                     if marks:
@@ -141,7 +158,8 @@ def page_items(page: str) -> list[tuple[str, str, int]]:
                     elif article is None and name in ("article", "main"):
                         article = len(items)
                 open_elements.append(name)
-        if left_out is None:
+        # The tags of a formula say nothing about where its text belongs.
+        if left_out is None and "math" not in open_elements:
             add(f"tag {name}")
     close(0)
 
@@ -175,7 +193,7 @@ def _best_run(scores: list[float]) -> tuple[int, int]:
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The blocks of text in the best-scoring part of a page."""
     items = page_items(page)
-    scores = [words * weights.get(feature, WORD) if feature.startswith("word") else 0.0 if feature == "left out" else
+    scores = [words * weights.get(feature, WORD) if feature.startswith("word") else 0.0 if feature.startswith("left out") else
               weights.get(feature, TAG) for feature, _, words in items]
     start, end = _best_run(scores)
     blocks, block = [], []
