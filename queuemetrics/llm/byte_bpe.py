@@ -34,9 +34,9 @@ from queuemetrics.llm.common import RecentTable, list_array, once, texts_of
 # The split pattern that belongs to the published rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# What a worker keeps in memory.
-MAX_STATES = 200_000
-MAX_MATCHES = 250_000
+# What a worker keeps in memory: some 3 KB for a state with what belongs to it, 250 bytes for a match.
+MAX_STATES = 60_000
+MAX_MATCHES = 150_000
 DECODE_BLOCK = 65_536
 
 
@@ -78,7 +78,7 @@ class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
         self.edges: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
         self.children: list[dict[int, int]] = [{}]
         self.ends: list[Optional[int]] = [None]
@@ -114,7 +114,8 @@ class MergeTransducer:
         side by side, so that the pair encodes to itself."""
         if left is None:
             return True
-        known = self.fits.get((left, right))
+        pair = left << 32 | right
+        known = self.fits.get(pair)
         if known is None:
             if len(self.fits) > 4 * MAX_STATES:
                 self.fits.clear()
@@ -135,7 +136,7 @@ class MergeTransducer:
                     i += 1
                 else:
                     j += 1
-            self.fits[left, right] = known
+            self.fits[pair] = known
         return known
 
     def _move(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
@@ -178,20 +179,17 @@ class MergeTransducer:
         return tuple(out)
 
 
-class ByteBpe:
-    """Encoder and decoder for one rank file (lines of base64 token and rank)."""
+def read_tokens(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of each token id of a rank file (lines of base64 token and rank)."""
+    pairs = (line.split() for line in rank_file.splitlines() if line.strip())
+    return {int(rank): base64.b64decode(token) for token, rank in pairs}
 
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
-        pairs = (line.split() for line in rank_file.splitlines() if line.strip())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.transducer = MergeTransducer(ranks)
-        self.tokens = self.transducer.tokens
-        self.matches = RecentTable(lambda match: self.transducer.encode(match.encode("utf-8")), MAX_MATCHES)
-        self.find = regex.compile(pattern).findall
 
-    def encode(self, text: str) -> np.ndarray:
-        ids = chain.from_iterable(map(self.matches.__getitem__, self.find(text)))
-        return np.fromiter(ids, dtype=np.int32)
+class Decoder:
+    """Turns token ids back into text. It needs no merges, so it stays small."""
+
+    def __init__(self, tokens: dict[int, bytes]):
+        self.tokens = tokens
 
     def decode_stream(self, blocks: Iterable[Iterable[int]]) -> Iterator[str]:
         """Text of blocks of ids as it becomes certain; malformed bytes become U+FFFD."""
@@ -205,7 +203,21 @@ class ByteBpe:
         return "".join(self.decode_stream(blocks))
 
 
-_loaded: dict[bytes, ByteBpe] = {}
+class ByteBpe(Decoder):
+    """Encoder and decoder for one rank file."""
+
+    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
+        super().__init__(read_tokens(rank_file))
+        self.transducer = MergeTransducer({token: rank for rank, token in self.tokens.items()})
+        self.matches = RecentTable(lambda match: self.transducer.encode(match.encode("utf-8")), MAX_MATCHES)
+        self.find = regex.compile(pattern).findall
+
+    def encode(self, text: str) -> np.ndarray:
+        ids = chain.from_iterable(map(self.matches.__getitem__, self.find(text)))
+        return np.fromiter(ids, dtype=np.int32)
+
+
+_loaded: dict[bytes, Decoder] = {}
 
 
 def _codec(rank_file: bytes, pattern: str) -> ByteBpe:
@@ -216,31 +228,57 @@ def _codec(rank_file: bytes, pattern: str) -> ByteBpe:
     return _loaded[key]
 
 
+def _decoder(rank_file: bytes) -> Decoder:
+    """The same for a worker that only decodes."""
+    key = hashlib.sha256(rank_file).digest()
+    if key not in _loaded:
+        _loaded[key] = Decoder(read_tokens(rank_file))
+    return _loaded[key]
+
+
 def read_ranks(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
 
 
+def _id_lists(ids: list[np.ndarray]) -> pa.Array:
+    flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
+    return list_array(flat, np.array([len(i) for i in ids], dtype=np.int64), pa.int32())
+
+
 def encode_text(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids (array<int>) of each text."""
 
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(rank_file, pattern)
-        ids = [codec.encode(text) for text in texts_of(texts)]
-        flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
-        return list_array(flat, np.array([len(i) for i in ids], dtype=np.int64), pa.int32())
+        return _id_lists([codec.encode(text) for text in texts_of(texts)])
 
     return once(encode, "array<int>")(text)
 
 
-def decode_ids(ids: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+def decode_ids(ids: Column, rank_file: bytes) -> Column:
     """Text of each list of token ids."""
 
     def decode(lists: pa.Array) -> pa.Array:
-        codec = _codec(rank_file, pattern)
+        decoder = _decoder(rank_file)
         empty = np.empty(0, np.int32)
         return pa.array([
-            codec.decode(one.values.to_numpy(zero_copy_only=False) if one.is_valid else empty) for one in lists
+            decoder.decode(one.values.to_numpy(zero_copy_only=False) if one.is_valid else empty) for one in lists
         ], type=pa.string())
 
     return once(decode, "string")(ids)
+
+
+def round_trip(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of the token ids (``ids``) of each text and the text that they decode to (``decoded``).
+
+    For checking an encoding: one worker does both, instead of one for each direction.
+    """
+
+    def both(texts: pa.Array) -> pa.Array:
+        codec = _codec(rank_file, pattern)
+        ids = [codec.encode(text) for text in texts_of(texts)]
+        decoded = pa.array(map(codec.decode, ids), type=pa.string())
+        return pa.StructArray.from_arrays([_id_lists(ids), decoded], names=["ids", "decoded"])
+
+    return once(both, "struct<ids:array<int>,decoded:string>")(text)

@@ -33,12 +33,12 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode the ids again."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     docs = _table(spark, tables_dir, "documents")
-    ids = docs.select("doc_id", byte_bpe.encode_text(F.col("text"), ranks).alias("ids"))
+    ids = docs.select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("r")).select("doc_id", "r.ids", "r.decoded")
     return ids.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

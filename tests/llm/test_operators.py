@@ -60,6 +60,9 @@ def test_byte_bpe_matches_the_library_and_decodes_back(docs):
         assert "".join(codec.decode_stream([[i] for i in ids.tolist()])) == text
     back = docs.withColumn("ids", byte_bpe.encode_text(F.col("text"), ranks)).withColumn("back", byte_bpe.decode_ids(F.col("ids"), ranks))
     assert all(r.back == (r.text or "") for r in back.collect())
+    both = docs.select("text", byte_bpe.round_trip(F.col("text"), ranks).alias("r"), byte_bpe.encode_text(F.col("text"), ranks).alias("ids"))
+    assert all(r.r.decoded == (r.text or "") and r.r.ids == r.ids for r in both.collect())
+    assert both.limit(0).collect() == []
 
 
 def test_packing_keeps_every_token_once(spark, docs, no_docs):
@@ -280,3 +283,12 @@ def test_page_text_inside_marked_layouts(wrapper, element):
     page = f"""<body><div class="{wrapper}"><div class="menu"><a href="/">Home of many pages</a></div><{element}><p>One two three four five six</p>
     <p>Seven</p></{element}><div class="sidebar"><p>Other words</p></div><div id="comments"><article><p>A reader</p></article></div></div></body>"""
     assert page_text.main_text(page, {}) == "One two three four five six\n\nSeven"
+
+
+def test_page_text_keeps_topics_that_sound_like_page_parts():
+    page = """<body><nav class="site-nav">Home</nav><main><h1 id="search">Search</h1><p>Engines <button>Copy</button>rank pages.</p>
+    <h2 id="related-work">Related work</h2><p class="share">Much was written before.</p><section class="market-share"><p>Most people use one.</p>
+    </section><div id="search-algorithms"><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.</p></div>
+    <div class="related-posts"><p>Ten more pages to read</p></div><div id="cookie-notice_2"><p>We use cookies</p></div></main></body>"""
+    assert page_text.main_text(page, {}).split("\n\n") == [
+        "Search", "Engines rank pages.", "Related work", "Much was written before.", "Most people use one.", "So x=2 holds."]
