@@ -35,7 +35,7 @@ from queuemetrics.llm.common import RecentTable, list_array, once, texts_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # What a worker keeps in memory: some 3 KB for a state with what belongs to it, 250 bytes for a match.
-MAX_STATES = 60_000
+MAX_STATES = 80_000
 MAX_MATCHES = 150_000
 DECODE_BLOCK = 65_536
 
@@ -69,7 +69,11 @@ class State:
         self.ways = ways
         self.moves: dict[int, tuple[State, tuple[int, ...]]] = {}
         # The way that ends exactly here gives the tokens still owed at the end of a match.
-        self.final = next((owed for _, node, owed in ways if node == 0), ())
+        self.final = ()
+        for _, node, owed in ways:
+            if not node:
+                self.final = owed
+                break
 
 
 class MergeTransducer:
@@ -140,27 +144,32 @@ class MergeTransducer:
         return known
 
     def _move(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
+        children, ends = self.children, self.ends
         ways = []
         ended = False
         for last, node, owed in state.ways:
-            below = self.children[node].get(byte)
+            below = children[node].get(byte)
             if below is None:
                 continue
-            if self.children[below]:
+            if children[below]:
                 ways.append((last, below, owed))
             # Only one last token can be right for the bytes so far.
-            if not ended and (token := self.ends[below]) is not None and self._fit(last, token):
+            if not ended and (token := ends[below]) is not None and self._fit(last, token):
                 ways.append((token, 0, owed + (token,)))
                 ended = True
-        sure = 0
-        shortest = min([owed for _, _, owed in ways], key=len)
-        while sure < len(shortest) and all([owed[sure] == shortest[sure] for _, _, owed in ways]):
-            sure += 1
+        # Tokens that all ways owe are certain.
+        first = ways[0][2]
+        sure = len(first)
+        for _, _, owed in ways:
+            if owed[:sure] != first[:sure]:
+                sure = next(at for at in range(sure) if owed[at:at + 1] != first[at:at + 1])
+            if not sure:
+                break
         ways = tuple([(last, node, owed[sure:]) for last, node, owed in ways] if sure else ways)
         after = self.states.get(ways)
         if after is None:
             after = self.states[ways] = State(ways)
-        move = state.moves[byte] = (after, shortest[:sure])
+        move = state.moves[byte] = (after, first[:sure])
         return move
 
     def encode(self, data: bytes) -> tuple[int, ...]:
