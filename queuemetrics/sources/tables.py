@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import DIMENSION_COLUMNS
-
 QUEUE_INTERVAL = "queue_interval"
 QUEUE_ATTRIBUTES = "queue_attributes"
 CALL_FACT = "vq_call_fact"
@@ -58,8 +56,3 @@ def scan_interval_range(mart: DataFrame, start, end) -> DataFrame:
     Parquet file it becomes a pushed-down row-group filter.
     """
     return mart.where(in_day_range(start, end))
-
-
-def scan_queue_attributes(dim: DataFrame) -> DataFrame:
-    """The eight dimension columns the LOB rules and exclusions need."""
-    return dim.select(*DIMENSION_COLUMNS)
