@@ -33,9 +33,6 @@ END_ID = 1
 GROUP_PIECES = 20_000
 HANDED_ON = 1 / 8
 MAX_WORDS = 200_000
-# Pieces of the emptier bin that an exchange chooses from, smallest first.
-OFFERED = 40
-
 
 # Byte-level vocabularies write these bytes, which have no visible character, as U+0100 and on.
 _UNSEEN = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
@@ -137,25 +134,39 @@ class Bins:
             if free > size:
                 insort(open_bins, (free - size, chosen))
 
-    def _exchange(self, fuller: int, emptier: int) -> bool:
+    def _offers(self, bin: int) -> tuple[dict[int, list[int]], int]:
+        """Pieces of a bin by size, and the sizes that one or two of them have together.
+
+        The second is a number whose bit n is set for size n. Sizes that differ add up to
+        the capacity at most, so there are few of them, however many pieces a bin holds.
+        """
+        by_size: dict[int, list[int]] = {}
+        for item in self.items[bin]:
+            by_size.setdefault(self.sizes[item], []).append(item)
+        ones = sum(1 << size for size in by_size)
+        sums = ones
+        for size, items in by_size.items():
+            sums |= (ones if len(items) > 1 else ones ^ 1 << size) << size
+        return by_size, sums
+
+    def _exchange(self, fuller: int, emptier: int, offers: tuple[dict[int, list[int]], int]) -> bool:
         """The exchange that fills ``fuller`` most: a move, one for one, or two for one."""
         room = self.free[fuller]
-        size = self.sizes
-        ours = self.items[fuller]
-        theirs = sorted(self.items[emptier], key=size.__getitem__)[:OFFERED]
-        offers = [(size[a], (a,)) for a in theirs]
-        offers += [(size[a] + size[b], (a, b)) for i, a in enumerate(theirs) for b in theirs[i + 1:]]
-        offers.sort()
-        best = (0, (), ())
-        for back, given in [(0, ())] + [(size[i], (i,)) for i in ours]:
-            at = bisect_left(offers, (room + back + 1,)) - 1
-            if at >= 0 and offers[at][0] - back > best[0]:
-                best = (offers[at][0] - back, offers[at][1], given)
-        gain, taken, given = best
+        theirs, sums = offers
+        gain, given, wanted = 0, [], 0
+        for back, ours in {0: [], **{self.sizes[i]: [i] for i in self.items[fuller]}}.items():
+            most = (sums & (2 << room + back) - 1).bit_length() - 1
+            if most - back > gain:
+                gain, given, wanted = most - back, ours, most
         if not gain:
             return False
-        self.items[fuller] = [i for i in ours if i not in given] + list(taken)
-        self.items[emptier] = [i for i in self.items[emptier] if i not in taken] + list(given)
+        if wanted in theirs:
+            taken = theirs[wanted][:1]
+        else:
+            one = next(n for n in theirs if wanted - n in theirs and (2 * n != wanted or len(theirs[n]) > 1))
+            taken = [theirs[one][0], theirs[wanted - one][-1]]
+        self.items[fuller] = [i for i in self.items[fuller] if i not in given] + taken
+        self.items[emptier] = [i for i in self.items[emptier] if i not in taken] + given
         self.free[fuller] -= gain
         self.free[emptier] += gain
         return True
@@ -169,9 +180,10 @@ class Bins:
         under = sorted((b for b, free in enumerate(self.free) if free), key=lambda b: self.free[b])
         while len(under) > 1:
             emptiest = under.pop()
+            offers = self._offers(emptiest)
             for other in under:
-                while self.items[emptiest] and self.free[other] and self._exchange(other, emptiest):
-                    pass
+                while self.items[emptiest] and self.free[other] and self._exchange(other, emptiest, offers):
+                    offers = self._offers(emptiest)
                 if not self.items[emptiest]:
                     break
             under = sorted((b for b in under if self.free[b]), key=lambda b: self.free[b])
