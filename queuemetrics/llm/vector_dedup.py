@@ -8,14 +8,15 @@ search from the medoid; from what that finds, and from the vector itself, the se
 to all vectors within range. Pairs it finds are verified in double precision, so a link is
 never wrong, and a sample is compared with brute force: if too few links were found, the
 build is repeated with more overlap. The sample grows until it holds enough vectors with
-links outside large groups; where it does not, shards overlap more from the start.
+links outside large groups. Where links are too rare for that, neighbours within range are
+planted beside sampled vectors and must be found too. They weigh nothing and join nothing.
 
 Null, zero and non-finite vectors link with nothing. Rows that repeat an id are one vector.
 """
 
 from __future__ import annotations
 
-from typing import Iterator, Optional
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,7 @@ CANDIDATES = 64
 DEGREE = 20
 ALPHA = 1.2
 BEAM = 24
-# Overlap where links are too rare for a sample to tell how many were found.
-SURE_OVERLAP = 8
-# Vectors in the first part of the audit, and how many with few links it looks for.
+# Vectors in the first part of the audit, and how many with few links it looks for (or plants).
 AUDITED = 1_000
 AUDITED_LINKED = 200
 MANY_LINKS = 50
@@ -186,6 +185,8 @@ def _search(cosine: float):
         counts = common.min(axis=1) == table.column("shard")[0].as_py()
         links = np.bincount(a[counts], weights=weight[b[counts]], minlength=len(ids))
         links += np.bincount(b[counts], weights=weight[a[counts]], minlength=len(ids))
+        real = (weight[a] > 0) & (weight[b] > 0)
+        a, b = a[real], b[real]
         joined = np.arange(len(ids))
         while True:
             before = joined.copy()
@@ -199,6 +200,16 @@ def _search(cosine: float):
     return search
 
 
+def planted_neighbours(unit: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector another one in a random direction, with a cosine between ``cosine`` and 1."""
+    rng = np.random.default_rng(1)
+    aside = rng.normal(size=unit.shape)
+    aside -= np.einsum("ij,ij->i", aside, unit)[:, None] * unit
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    alike = rng.uniform(cosine, 1, size=(len(unit), 1))
+    return alike * unit + np.sqrt(1 - alike**2) * aside
+
+
 def _true_links(points: DataFrame, sample: pa.Table, width: int, cosine: float) -> tuple[pa.Table, bool]:
     """``id`` and ``n``, the true number of links, of sampled vectors that have any.
 
@@ -227,8 +238,8 @@ def _true_links(points: DataFrame, sample: pa.Table, width: int, cosine: float)
     return pa.concat_tables(parts), few >= AUDITED_LINKED
 
 
-def _recall(true: DataFrame, links: DataFrame) -> Optional[float]:
-    """Share of its true links that was found for a vector on average; None if none has any.
+def _recall(true: DataFrame, links: DataFrame) -> float:
+    """Share of its true links that was found for a vector on average.
 
     The lower one of the shares for vectors with few and with many links, so that large
     groups do not hide the loss of pairs.
@@ -240,22 +251,26 @@ def _recall(true: DataFrame, links: DataFrame) -> Optional[float]:
 def near_duplicates(table: DataFrame, id: str, vector: str, cosine: float) -> DataFrame:
     """One row per id: ``n_links``, ``component_id`` (smallest linked id) and ``kept``.
 
-    Also ``recall``, the share of true links that a sample of vectors found; null if the
-    sample has no links, but other vectors may.
+    Also ``recall``, the share of true links that was found for sampled and planted vectors.
     """
     size = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
     usable = usable_vectors(table, id, vector).withColumn("size", size(F.col("vector"))).where("size > 0")
     unit = staged(usable.select("id", F.expr("transform(vector, x -> x / size)").alias("vector")), "unit-vectors")
     points = staged(unit.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight")), "points")
     copies = unit.join(points.where("weight > 1").withColumnRenamed("id", "first"), "vector").select("id", "first", "weight")
-    rows, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+    rows, width, least = points.agg(F.count("*"), F.max(F.size("vector")), F.min("id")).first()
 
     recall, links = 1.0, None
     if rows:
         sample = points.select("id", "vector").orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow()
         audited, enough = _true_links(points, sample, width, cosine)
+        if not enough:
+            near = planted_neighbours(matrix(sample.column("vector")[:AUDITED_LINKED], width), cosine)
+            planted = pa.table({"id": least - 1 - np.arange(len(near)), "vector": pa.array(list(near))})
+            audited = pa.concat_tables([audited, _true_links(points, planted, width, cosine)[0]])
+            points = points.unionByName(table.sparkSession.createDataFrame(planted).withColumn("weight", F.lit(0).cast("long")))
         true = table.sparkSession.createDataFrame(audited)
-        overlap = OVERLAP if enough or len(sample) == rows else SURE_OVERLAP
+        overlap = OVERLAP
     while rows:
         count = groups_for(rows * overlap, SHARD_ROWS)
         centres = cluster_centres(matrix(sample.column("vector"), width), count)
@@ -269,9 +284,7 @@ def near_duplicates(table: DataFrame, id: str, vector: str, cosine: float) -> Da
             _search(cosine), "id long, links long, joined long"), "found")
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
         recall = _recall(true, links)
-        if recall is None and len(sample) == rows:
-            recall = 1.0
-        if recall is None or recall >= LEAST_RECALL or overlap >= len(centres):
+        if recall >= LEAST_RECALL or overlap >= len(centres):
             break
         overlap *= 2
 

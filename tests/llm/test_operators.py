@@ -89,6 +89,21 @@ def test_packing_keeps_every_token_once(spark, docs, no_docs):
     assert packing.pack(empty).count() == 0
 
 
+def test_packing_exchanges_choose_from_all_pieces():
+    rng = np.random.default_rng(3)
+    for _ in range(60):
+        sizes = np.r_[rng.integers(1, 30, size=60), rng.integers(20, 400, size=8)]
+        bins = packing.Bins(sizes, 4096)
+        ours, theirs = [*range(60, 68)], [*range(60)]
+        room = int(rng.integers(1, 60))
+        bins.items, bins.free = [ours, theirs], [room, 4096 - int(sizes[:60].sum())]
+        offers = [0, *sizes[:60]] + [sizes[a] + sizes[b] for a in theirs for b in theirs[:a]]
+        best = max(taken - back for back in [0, *sizes[60:]] for taken in offers if taken - back <= room)
+        assert bins._exchange(0, 1, bins._offers(1)) == (best > 0)
+        assert bins.free[0] == room - best and sorted(bins.items[0] + bins.items[1]) == [*range(68)]
+        assert sum(sizes[i] for i in bins.items[0]) == sizes[60:].sum() + best
+
+
 def test_language_model_counts_and_scores(docs, no_docs, monkeypatch):
     monkeypatch.setattr(bloom_lm, "HOT_WORDS", 30)
     monkeypatch.setattr(bloom_lm, "GROUP_BYTES", 10_000)
@@ -244,17 +259,27 @@ def test_vector_operators_match_brute_force(spark, monkeypatch):
     assert vector_search.top_k(usable_vectors(empty, "id", "v"), F.lit(True), 3).count() == 0
 
 
-def test_vector_recall_tells_lost_pairs_and_unknown(spark, monkeypatch):
+def test_vector_recall_tells_lost_pairs_and_rare_ones(spark, monkeypatch):
     true = spark.createDataFrame([(i, 100.0 if i < 10 else 1.0) for i in range(20)], "id long, n double")
     links = spark.createDataFrame([(i, 100) for i in range(10)], "id long, links long")
     assert vector_dedup._recall(true, links) == 0
     points = np.random.default_rng(2).normal(size=(300, 16))
     points[299] = points[298] + 1e-4
     table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, v array<double>")
-    assert {r.recall for r in vector_dedup.near_duplicates(table, "id", "v", 0.99).collect()} == {1.0}
-    monkeypatch.setattr(vector_dedup, "SAMPLE", 20)
+    for sample in (20_000, 20):
+        monkeypatch.setattr(vector_dedup, "SAMPLE", sample)
+        found = vector_dedup.near_duplicates(table, "id", "v", 0.99).collect()
+        assert len(found) == 300 and found[0].recall >= vector_dedup.LEAST_RECALL
+        assert sorted((r.id, r.component_id) for r in found if r.n_links) == [(298, 298), (299, 298)]
+
+
+def test_planted_vectors_join_nothing(spark):
+    turns = 2 * np.pi * np.arange(30) / 30
+    table = spark.createDataFrame([(i, [float(np.cos(t)), float(np.sin(t))]) for i, t in enumerate(turns)], "id long, v array<double>")
+    planted = vector_dedup.planted_neighbours(np.column_stack([np.cos(turns), np.sin(turns)]), 0.99)
+    assert ((planted @ np.vstack([np.cos(turns), np.sin(turns)]) >= 0.99).sum(axis=1) > 1).any()
     found = vector_dedup.near_duplicates(table, "id", "v", 0.99).collect()
-    assert {r.recall for r in found} == {None} and sum(r.n_links for r in found) == 2
+    assert len(found) == 30 and all(r.kept and r.n_links == 0 and r.recall >= vector_dedup.LEAST_RECALL for r in found)
 
 
 def test_components_of_chains_and_stars(spark):
