@@ -3,11 +3,11 @@
 One classifier sees the content (which words and symbols occur, how much repeats), the
 other the page metadata (source, language, size, and how lines and kinds of characters
 are laid out). Each starts from the labelled documents. Over a few rounds each labels
-the unlabelled documents it is most sure of for the other to learn from. Both are then
-calibrated and combined on labelled documents that neither has seen.
+those it is most sure of, among all unlabelled documents, for the other to learn from.
+Both are then calibrated and combined on labelled documents that neither has seen.
 
-Training uses samples of bounded size (``LABELLED_ROWS``, ``POOL_ROWS``), drawn by a
-hash of the id; scoring covers every row. Null and empty texts score 0. Without
+Of the labelled documents at most ``LABELLED_ROWS`` are learnt from, drawn by a hash of
+the id; every unlabelled document is scored in each round. Null and empty texts score 0. Without
 labels of both kinds every other document scores 1: nothing is known against it.
 """
 
@@ -19,16 +19,15 @@ from typing import Optional
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from queuemetrics.llm.common import list_array, once
+from queuemetrics.llm.common import list_array, once, staged
 
 CONTENT_FEATURES = 1 << 16
 METADATA_FEATURES = 1 << 12
 LABELLED_ROWS = 12_000
-POOL_ROWS = 6_000
 ROUNDS = 3
 # Pseudo-labels of each kind that a view hands over in a round, and how sure it must be.
 HANDED_OVER = 300
@@ -127,6 +126,33 @@ def _features(text: Column, source: Column, language: Column) -> Column:
     return once(both, "struct<content:array<int>,metadata:array<int>>")(text, source, language)
 
 
+def _rows_of(lists: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The lists of an Arrow column, each as numbers."""
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return np.split(lists.flatten().to_numpy(), np.cumsum(np.diff(lists.offsets.to_numpy()))[:-1]) if len(lists) else []
+
+
+def _surest(free: DataFrame, models: list[Logistic], most: int) -> pa.Table:
+    """Documents that a view is SURE of, the ``most`` surest of each ``view`` and ``kind``.
+
+    Documents with equal features count once, so that copies do not crowd out others.
+    """
+    def odds(content: pa.Array, metadata: pa.Array) -> pa.Array:
+        margins = [model.margins(_rows_of(lists)) for model, lists in zip(models, (content, metadata))]
+        return pa.array(list(np.column_stack(margins)), type=pa.list_(pa.float64()))
+
+    scored = free.select("id", "print", once(odds, "array<double>")("content", "metadata").alias("odds"))
+    believed = scored.select("id", "print", F.posexplode("odds").alias("view", "odds")).select(
+        "id", "print", "view", (F.col("odds") > 0).cast("int").alias("kind"), F.abs("odds").alias("belief"))
+    sure = believed.where(F.col("belief") >= float(np.log(SURE / (1 - SURE)))).groupBy("view", "kind", "print").agg(
+        F.min("id").alias("id"), F.max("belief").alias("belief"))
+    place = F.row_number().over(Window.partitionBy("view", "kind").orderBy(F.desc("belief"), "print"))
+    best = sure.withColumn("place", place).where(F.col("place") <= most)
+    # At most ``most`` rows for each of two views and two kinds.
+    return free.join(F.broadcast(best), ["id", "print"]).dropDuplicates(["view", "kind", "print"]).select(
+        "view", "kind", "place", "print", "content", "metadata").toArrow().sort_by("place")
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
                   language: str = "lang") -> Optional[QualityModel]:
     """Learn from ``docs`` and a table of ``id`` and ``label`` (1 for good, 0 for bad).
@@ -134,38 +160,40 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     Contradicting labels of an id count as bad. None if one kind of label is missing.
     """
     known = labels.groupBy(F.col(id).alias("id")).agg(F.min("label").alias("label")).dropna()
-    named = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(source).cast("string").alias("source"),
-                        F.col(language).cast("string").alias("language")).where(F.length("text") > 0)
-    order = F.xxhash64("id")
-    # The sample is drawn from ids alone, so that only its texts leave the scan.
-    ids = named.select("id").distinct().join(known, "id", "left")
-    labelled = ids.where("label is not null").orderBy(order).limit(LABELLED_ROWS)
-    pool = ids.where("label is null").orderBy(order).limit(POOL_ROWS).withColumn("label", F.lit(-1))
-    sample = named.join(F.broadcast(labelled.unionByName(pool)), "id").dropDuplicates(["id"]).select(
-        "id", "label", _features(F.col("text"), F.col("source"), F.col("language")).alias("f"))
-    rows = sample.select("id", "label", "f.*").toArrow().sort_by("id")
-    label = rows.column("label").to_numpy()
-    held = [rows.column(c).combine_chunks() for c in ("content", "metadata")]
-    views = [np.split(v.flatten().to_numpy(), v.offsets.to_numpy()[1:-1] - v.offsets[0].as_py()) if len(v) else [] for v in held]
-
-    given = np.flatnonzero(label >= 0)
-    held, seen = given[::4], np.setdiff1d(given, given[::4])
+    named = docs.where((F.length(text) > 0) & F.col(id).isNotNull()).select(
+        F.col(id).alias("id"), _features(F.col(text), F.col(source).cast("string"), F.col(language).cast("string")).alias("f"))
+    rows = staged(named.select("id", "f.*"), "quality-features").withColumn("print", F.xxhash64("content", "metadata"))
+    # The sample is drawn from ids alone, so that only its features leave the scan.
+    sample = rows.select("id").distinct().join(known, "id").orderBy(F.xxhash64("id")).limit(LABELLED_ROWS)
+    given = rows.join(F.broadcast(sample), "id").dropDuplicates(["id"]).toArrow().sort_by("id")
+    label = given.column("label").to_numpy()
+    views = [_rows_of(given.column(c)) for c in ("content", "metadata")]
+
+    every = np.arange(len(label))
+    held, seen = every[::4], np.setdiff1d(every, every[::4])
     if any(len(set(label[part].tolist())) < 2 for part in (held, seen)):
         return None
-    free = np.flatnonzero(label < 0)
+    free = rows.join(known, "id", "left_anti")
     models = [Logistic(CONTENT_FEATURES), Logistic(METADATA_FEATURES)]
-    learnt = [dict(zip(seen.tolist(), label[seen].tolist())) for _ in models]
+    # What each view learns from: the features it sees and the label.
+    learnt = [[(rows[i], label[i]) for i in seen] for rows in views]
+    handed: list[set[int]] = [set(), set()]
     for turn in range(ROUNDS + 1):
-        for view, model in enumerate(models):
-            model.fit([views[view][i] for i in learnt[view]], np.array(list(learnt[view].values()), dtype=np.float64))
-        if turn == ROUNDS or not len(free):
+        for model, examples in zip(models, learnt):
+            model.fit([features for features, _ in examples], np.array([kind for _, kind in examples], dtype=np.float64))
+        if turn == ROUNDS:
+            break
+        # Beyond those a view has handed over before, there are still HANDED_OVER of each kind.
+        surest = _surest(free, models, HANDED_OVER * (2 * turn + 1))
+        seen_by = [_rows_of(surest.column(c)) for c in ("content", "metadata")]
+        new = np.zeros((2, 2), dtype=int)
+        for at, (view, kind, document) in enumerate(zip(*(surest.column(c).to_pylist() for c in ("view", "kind", "print")))):
+            if document not in handed[view] and new[view, kind] < HANDED_OVER:
+                handed[view].add(document)
+                learnt[1 - view].append((seen_by[1 - view][at], kind))
+                new[view, kind] += 1
+        if not new.any():
             break
-        for view, model in enumerate(models):
-            chance = 1 / (1 + np.exp(-np.clip(model.margins([views[view][i] for i in free]), -30, 30)))
-            other = learnt[1 - view]
-            for kind, belief in ((1, chance), (0, 1 - chance)):
-                surest = [i for i in np.argsort(-belief, kind="stable") if belief[i] >= SURE and int(free[i]) not in other]
-                other.update({int(free[i]): kind for i in surest[:HANDED_OVER]})
     margins = np.column_stack([np.clip(m.margins([views[v][i] for i in held]), -20, 20) for v, m in enumerate(models)])
     return QualityModel(models, _calibrate(margins, label[held].astype(np.float64)))
 
