@@ -32,6 +32,8 @@ from queuemetrics.llm.common import groups_for, mix, once, staged
 LENGTH = 400
 RANGE_SUFFIXES = 20_000
 SPLIT_SAMPLE = 5_000
+# Suffixes a task holds before it sends them as runs; each takes up to one and a half times the length.
+RUN_SUFFIXES = 20_000
 CHUNK = 1 << 18
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -228,32 +230,39 @@ _RUN_PARTS = ("gram", "around", "shared", "sizes", "rests", "before", "given")
 
 
 def _cut_runs(splits: list[bytes], length: int):
-    """Sorted, front-coded runs of the suffixes at the anchors of each batch of texts."""
+    """Sorted, front-coded runs of the suffixes at the anchors of texts, RUN_SUFFIXES at a time."""
     reach = length // 2
     size = length - reach
 
+    def runs(held: list[tuple[bytes, int, int, bytes]]) -> pa.RecordBatch:
+        held.sort()
+        ranges = [bisect_right(splits, row[0][:size]) for row in held]
+        edges = np.flatnonzero(np.diff([-1, *ranges, -1]))
+        out = []
+        for start, end in zip(edges, edges[1:]):
+            suffixes, gram, around, before = zip(*held[start:end])
+            shared, rests = front_code(suffixes)
+            out.append({
+                "range": ranges[start], "around": np.array(around, dtype=np.int64).tobytes(),
+                "gram": np.array(gram, dtype=np.int64).tobytes(),
+                "shared": np.array(shared, dtype=np.int32).tobytes(), "sizes": np.array([len(r) for r in rests], dtype=np.int32).tobytes(),
+                "rests": b"".join(rests), "before": b"".join(b.ljust(reach, b"\0") for b in before),
+                "given": np.array([len(b) for b in before], dtype=np.int32).tobytes()})
+        return pa.RecordBatch.from_pylist(out, schema=pa.schema(
+            [("range", pa.int32()), *((name, pa.binary()) for name in _RUN_PARTS)]))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            rows = {}
-            for text, places in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for p in places:
-                    at = p["at"]
-                    rows[p["gram"], p["around"]] = (text[at:at + length], text[max(0, at - reach):at][::-1])
-            ordered = sorted((suffix, key, before) for key, (suffix, before) in rows.items())
-            ranges = [bisect_right(splits, suffix[:size]) for suffix, _, _ in ordered]
-            edges = np.flatnonzero(np.diff([-1, *ranges, -1]))
-            out = []
-            for start, end in zip(edges, edges[1:]):
-                part = ordered[start:end]
-                shared, rests = front_code([s for s, _, _ in part])
-                out.append({
-                    "range": ranges[start], "around": np.array([k[1] for _, k, _ in part], dtype=np.int64).tobytes(),
-                    "gram": np.array([k[0] for _, k, _ in part], dtype=np.int64).tobytes(),
-                    "shared": np.array(shared, dtype=np.int32).tobytes(), "sizes": np.array([len(r) for r in rests], dtype=np.int32).tobytes(),
-                    "rests": b"".join(rests), "before": b"".join(b.ljust(reach, b"\0") for _, _, b in part),
-                    "given": np.array([len(b) for _, _, b in part], dtype=np.int32).tobytes()})
-            yield pa.RecordBatch.from_pylist(out, schema=pa.schema(
-                [("range", pa.int32()), *((name, pa.binary()) for name in _RUN_PARTS)]))
+            for text, places in zip(*batch.columns):
+                text = text.as_py()
+                for at, gram, around in zip(*(x.to_numpy().tolist() for x in places.values.flatten())):
+                    held.append((text[at:at + length], gram, around, text[max(0, at - reach):at][::-1]))
+                    if len(held) == RUN_SUFFIXES:
+                        yield runs(held)
+                        held = []
+        if held:
+            yield runs(held)
 
     return cut
 
