@@ -42,7 +42,7 @@ def create_day_table(spark: SparkSession, table: str, schema: T.StructType, day_
 
 def save_day_table(df: DataFrame, table: str, day_column: str = DAY) -> None:
     """Write ``df`` as a new day-partitioned Parquet table."""
-    df.hint("rebalance", day_column).write.format("parquet").partitionBy(day_column).saveAsTable(table)
+    _gathered(df, day_column).write.format("parquet").partitionBy(day_column).saveAsTable(table)
 
 
 def table_days(spark: SparkSession, table: str, day_column: str = DAY) -> list[dt.date]:
@@ -157,6 +157,18 @@ def create_partitioned_table(spark: SparkSession, table: str, schema: T.StructTy
     create_day_table(spark, table, schema, partition_column)
 
 
+def _gathered(df: DataFrame, partition_column: str) -> DataFrame:
+    """``df`` with the rows of each partition brought together, so that a partition gets few files.
+
+    Adaptive execution also splits large partitions over several writers. Where it is off, as
+    Spark has it in streams that keep state, it would ignore the hint and every task would write
+    a file for every day.
+    """
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return df.hint("rebalance", partition_column)
+    return df.repartition(partition_column)
+
+
 def overwrite_partitions(df: DataFrame, table: str, partition_column: str = DAY) -> None:
     """Replace exactly the partitions of ``table`` that ``df`` has rows for (dynamic overwrite).
 
@@ -170,6 +182,6 @@ def overwrite_partitions(df: DataFrame, table: str, partition_column: str = DAY)
     spark.conf.set(key, "dynamic")
     try:
         order = spark.table(table).columns
-        df.select(*order).hint("rebalance", partition_column).write.insertInto(table, overwrite=True)
+        _gathered(df.select(*order), partition_column).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)

@@ -53,6 +53,15 @@ def test_daily_totals_stream_resumes_without_double_counting(spark):
     assert {(r.row_date, r.vq_name): r.entered for r in spark.table(table).collect()}[(D(2021, 3, 1), "vq_specialty_001")] == 6
 
 
+def test_daily_totals_stream_writes_one_file_a_day(spark):
+    root = new_job_dir(spark, "test-files")
+    table = f"{new_work_database(spark, 'test')}.totals"
+    land(spark, f"{root}/landing", [mart_row(row_date=D(2021, 3, day), vq_name=f"vq_{q}") for day in (1, 2, 3) for q in range(40)])
+    jobs.start_daily_queue_totals(spark, f"{root}/landing", table, f"{root}/ckpt").awaitTermination()
+    assert spark.table(table).count() == 120
+    assert len(spark.table(table).inputFiles()) == 3
+
+
 def test_quarantine_stream_matches_batch_validation(spark):
     root = new_job_dir(spark, "test-quarantine")
     folder, ckpt = f"{root}/landing", f"{root}/ckpt"
