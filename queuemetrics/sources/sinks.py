@@ -169,12 +169,14 @@ def _gathered(df: DataFrame, partition_column: str) -> DataFrame:
     return df.repartition(partition_column)
 
 
-def overwrite_partitions(df: DataFrame, table: str, partition_column: str = DAY) -> None:
+def overwrite_partitions(df: DataFrame, table: str, partition_column: str = DAY, gather: bool = True) -> None:
     """Replace exactly the partitions of ``table`` that ``df`` has rows for (dynamic overwrite).
 
     New files are written before old ones are replaced, so a failed write
     leaves the previous partitions in place. Used where every partition to
-    replace has at least one new row, such as one stream batch.
+    replace has at least one new row, such as one stream batch. Without ``gather``
+    every task writes its rows as they are, which saves moving them where all belong
+    to one partition.
     """
     spark = df.sparkSession
     key = "spark.sql.sources.partitionOverwriteMode"
@@ -182,6 +184,7 @@ def overwrite_partitions(df: DataFrame, table: str, partition_column: str = DAY)
     spark.conf.set(key, "dynamic")
     try:
         order = spark.table(table).columns
-        _gathered(df.select(*order), partition_column).write.insertInto(table, overwrite=True)
+        rows = df.select(*order)
+        (_gathered(rows, partition_column) if gather else rows).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)

@@ -126,12 +126,13 @@ def split_batch(clean_table: str, quarantine_table: str, stream: str) -> Callabl
     """
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        flagged = flag_interval_rows(batch).persist()
-        try:
-            sinks.overwrite_partitions(_with_batch(clean_interval_rows(flagged), stream, batch_id), clean_table, "batch_id")
-            sinks.overwrite_partitions(_with_batch(quarantined_interval_rows(flagged), stream, batch_id), quarantine_table, "batch_id")
-        finally:
-            flagged.unpersist()
+        # Reading the batch's files twice costs less than caching all their columns.
+        flagged = flag_interval_rows(batch)
+        clean = _with_batch(clean_interval_rows(flagged), stream, batch_id)
+        failing = _with_batch(quarantined_interval_rows(flagged), stream, batch_id)
+        sinks.overwrite_partitions(clean, clean_table, "batch_id", gather=False)
+        # Failing rows are few in each file; they are dealt evenly to as many writers as they need.
+        sinks.overwrite_partitions(failing.hint("rebalance"), quarantine_table, "batch_id", gather=False)
 
     return split
 

@@ -79,6 +79,16 @@ def test_quarantine_stream_matches_batch_validation(spark):
     assert sorted(r.problem for r in spark.table(quarantine).collect()) == ["negative", "null_date", "null_queue"]
 
 
+def test_quarantine_stream_writes_clean_rows_where_they_are_read(spark):
+    root = new_job_dir(spark, "test-in-place")
+    db = new_work_database(spark, "test")
+    for queue in ("vq_a", "vq_b", "vq_c"):
+        land(spark, f"{root}/landing", [mart_row(row_date=D(2021, 3, day), vq_name=queue) for day in (1, 2)])
+    jobs.start_interval_quarantine(spark, f"{root}/landing", f"{db}.clean", f"{db}.quarantine", f"{root}/ckpt").awaitTermination()
+    files = spark.table(f"{db}.clean").groupBy(F.input_file_name()).agg(F.collect_list("vq_name").alias("queues")).collect()
+    assert sorted(r.queues for r in files) == [["vq_a"] * 2, ["vq_b"] * 2, ["vq_c"] * 2]
+
+
 def test_a_second_stream_adds_to_the_quarantine_tables(spark):
     root = new_job_dir(spark, "test-second-stream")
     db = new_work_database(spark, "test")
