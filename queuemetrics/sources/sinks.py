@@ -15,9 +15,9 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 from operator import and_
-from typing import Iterable, Sequence
+from typing import Iterable, Optional, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,10 +45,14 @@ def save_day_table(df: DataFrame, table: str, day_column: str = DAY) -> None:
     _gathered(df, day_column).write.format("parquet").partitionBy(day_column).saveAsTable(table)
 
 
-def table_days(spark: SparkSession, table: str, day_column: str = DAY) -> list[dt.date]:
-    """Days present as partitions of ``table`` (catalog metadata, one entry per day)."""
+def table_days(spark: SparkSession, table: str, day_column: str = DAY, named: Optional[Column] = None) -> list[dt.date]:
+    """Days present as partitions of ``table`` (catalog metadata, one entry per partition).
+
+    ``named`` is a condition on the names of the partitions, in the column ``partition``.
+    """
     days = []
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+    partitions = spark.sql(f"SHOW PARTITIONS {table}")
+    for row in (partitions if named is None else partitions.where(named)).collect():
         for part in row[0].split("/"):
             key, _, value = part.partition("=")
             if key == day_column and value not in ("", "__HIVE_DEFAULT_PARTITION__"):

@@ -167,12 +167,9 @@ def refresh_touched_days(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            days = [r[0] for r in batch.where(F.col("row_date").isNotNull()).select("row_date").distinct().collect()]
-            landing.land_rows(batch, mart_table, _batch_key(stream, batch_id))
-        finally:
-            batch.unpersist()
+        key = _batch_key(stream, batch_id)
+        landing.land_rows(batch, mart_table, key)
+        days = landing.delivered_days(spark, mart_table, key)
         if days:
             stamp = F.lit(landing.newest_landed_day(spark, mart_table))
             refresh_day_set(landing.landed_days(spark, mart_table, days), dim, fact_table, days, use_original_client, stamp)

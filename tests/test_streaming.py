@@ -116,6 +116,29 @@ def test_fact_refresh_by_arrival_rebuilds_touched_days(spark):
     assert spark.table(streamed).where(F.col("row_date") == D(2021, 3, 1)).count() == 2
 
 
+def test_fact_refresh_by_arrival_reads_a_batch_once(spark):
+    db = new_work_database(spark, "test")
+    landing.create_landed_mart(spark, f"{db}.landed")
+    dim = dim_frame(spark, [("vq_specialty_001", "rx specialty", "x", "x", "x", *ALL, 1)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    for number, rows in enumerate(arrivals()):
+        before = read.value
+        batch = mart_frame(spark, rows)
+        batch = batch.mapInArrow(counted, batch.schema)
+        batch.persist = None  # A batch is stored by day; caching it too would hold it twice.
+        jobs.refresh_touched_days(f"{db}.landed", dim, f"{db}.fact", "stream")(batch, number)
+        assert read.value - before == len(rows)
+        key = jobs._batch_key("stream", number)
+        assert set(landing.delivered_days(spark, f"{db}.landed", key)) == {r["row_date"] for r in rows if r["row_date"]}
+    assert spark.table(f"{db}.fact").where(F.col("row_date") == D(2021, 3, 1)).count() == 2
+
+
 def test_landed_days_are_read_alone_and_a_repeated_batch_replaces_itself(spark):
     table = f"{new_work_database(spark, 'test')}.landed"
     landing.create_landed_mart(spark, table)
