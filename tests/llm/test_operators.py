@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -176,6 +177,18 @@ def test_quality_on_held_out_rows(spark):
     assert quality.learn_quality(docs, labels.where("label = 1")) is None
 
 
+def test_quality_shuffles_no_features_to_find_unlabelled_documents(spark, capsys):
+    rows = spark.createDataFrame([(1, [1, 2], [3], 7), (2, [2], [4], 8), (2, [2], [4], 8)], "id long, content array<int>, metadata array<int>, print long")
+    known = spark.createDataFrame([(1, 1), (3, 0)], "id long, label int").hint("merge")
+    models = [quality.Logistic(8), quality.Logistic(8)]
+    models[0].bias, models[1].bias = 5.0, -5.0
+    found = quality._believed(rows, known, models)
+    assert {(r.id, r.view, r.kind, r.belief) for r in found.collect()} == {(2, 0, 1, 5.0), (2, 1, 0, 5.0)}
+    found.explain("formatted")
+    sent = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sent and not any("content" in columns for columns in sent)
+
+
 @pytest.mark.parametrize("block", [1000, 4])
 def test_similar_texts_match_brute_force(docs, no_docs, monkeypatch, block):
     monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", block)
