@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from queuemetrics.llm import (
-    bloom_lm, byte_bpe, language_id, ngram_join, packing, page_text, quality, repeated_passages, vector_dedup, vector_search)
+    bloom_lm, byte_bpe, common, language_id, ngram_join, packing, page_text, quality, repeated_passages, vector_dedup, vector_search)
 from queuemetrics.llm.components import connected_components
 from queuemetrics.llm.vectors import usable_vectors
 
@@ -158,6 +158,20 @@ def test_languages_on_held_out_rows(docs, no_docs):
     assert docs.select(language_id.identify(F.col("text"), None).alias("l")).where("l.language <> 'und'").count() == 0
 
 
+def test_workers_free_tables_that_a_task_did_not_use():
+    built = []
+    ask = lambda: common.worker_table("made up", lambda: built.append(1) or len(built))
+    common.drop_idle_tables("first")
+    assert [ask(), ask()] == [1, 1]
+    common.drop_idle_tables("second")
+    assert ask() == 1
+    common.drop_idle_tables("third")
+    common.drop_idle_tables("third")
+    assert "made up" in common._tables
+    common.drop_idle_tables("fourth")
+    assert "made up" not in common._tables
+
+
 def test_codewords_differ_in_many_bits():
     for languages in (2, 4, 30):
         codes = language_id.codewords(languages)
