@@ -11,6 +11,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -172,6 +173,14 @@ def test_workers_free_tables_that_a_task_did_not_use():
     assert "made up" not in common._tables
 
 
+def test_language_model_counts_pairs_within_texts():
+    texts = ["a b a", "", "b a"]
+    batches = list(bloom_lm._count_tokens(1)(iter([pa.RecordBatch.from_pydict({"text": texts})])))
+    hashes, counts = bloom_lm._summed(pa.Table.from_batches(batches).filter(pa.compute.field("pairs")))
+    alone = np.concatenate([bloom_lm.pairs_of(bloom_lm.tokens_of(text)) for text in texts])
+    assert dict(zip(hashes.tolist(), counts.tolist())) == {h: alone.tolist().count(h) for h in alone.tolist()}
+
+
 def test_codewords_differ_in_many_bits():
     for languages in (2, 4, 30):
         codes = language_id.codewords(languages)
