@@ -181,6 +181,16 @@ def test_language_model_counts_pairs_within_texts():
     assert dict(zip(hashes.tolist(), counts.tolist())) == {h: alone.tolist().count(h) for h in alone.tolist()}
 
 
+def test_byte_bpe_settles_tokens_below_a_node():
+    """States that differ only in tokens without a further effect are one, so new words need fewer."""
+    codec = byte_bpe.ByteBpe(byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, special_tokens={}, mergeable_ranks=codec.transducer.ranks)
+    rng = random.Random(5)
+    words = ["".join(rng.choice("aeioutnrslé") for _ in range(rng.randint(1, 25))) for _ in range(3000)]
+    assert all(codec.encode(word).tolist() == known.encode_ordinary(word) for word in words)
+    assert None in {last for ways in codec.transducer.ways[1:] for last, _ in ways}
+
+
 def test_codewords_differ_in_many_bits():
     for languages in (2, 4, 30):
         codes = language_id.codewords(languages)
