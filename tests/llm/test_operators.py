@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -173,6 +174,34 @@ def test_workers_free_tables_that_a_task_did_not_use():
     assert "made up" not in common._tables
 
 
+def test_workers_free_tables_that_refer_to_themselves():
+    json = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    common.drop_idle_tables("first")
+    table = weakref.ref(common.worker_table("made up", lambda: packing.WordIds(json)))
+    common.drop_idle_tables("second")
+    assert table() is not None
+    common.drop_idle_tables("third")
+    assert table() is None
+
+
+def test_functions_are_given_large_batches_in_slices():
+    texts = pa.array([f"{n} made up ".ljust(1000) for n in range(10_000)])
+    sizes = []
+    same = lambda part: sizes.append(part.nbytes) or part
+    assert common._run(same, [texts]) == texts
+    assert len(sizes) > 1 and max(sizes) <= common.SLICE_BYTES
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+    parts = list(common.small_batches(iter([batch])))
+    assert max(part.nbytes for part in parts) <= common.SLICE_BYTES
+    assert pa.Table.from_batches(parts).column("text").combine_chunks() == texts
+    assert common._run(same, [texts[:0]]) == texts[:0]
+
+
+def test_removing_repeats_takes_one_worker_a_task(docs):
+    plan = repeated_passages.remove_repeats(docs, "text")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_language_model_counts_pairs_within_texts():
     texts = ["a b a", "", "b a"]
     batches = list(bloom_lm._count_tokens(1)(iter([pa.RecordBatch.from_pydict({"text": texts})])))
