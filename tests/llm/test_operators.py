@@ -202,6 +202,15 @@ def test_removing_repeats_takes_one_worker_a_task(docs):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_language_model_counts_large_batches_in_slices(monkeypatch):
+    texts = [f"made up {n} ".ljust(1000, "x") for n in range(10_000)]
+    sizes = []
+    monkeypatch.setattr(bloom_lm, "texts_of", lambda column: sizes.append(column.nbytes) or common.texts_of(column))
+    counted = pa.Table.from_batches(bloom_lm._count_tokens(1)(iter([pa.RecordBatch.from_pydict({"text": texts})])))
+    assert max(sizes) <= common.SLICE_BYTES
+    assert sum(np.frombuffer(r["counts"], dtype=np.uint32).sum() for r in counted.to_pylist() if not r["pairs"]) == 50_000
+
+
 def test_language_model_counts_pairs_within_texts():
     texts = ["a b a", "", "b a"]
     batches = list(bloom_lm._count_tokens(1)(iter([pa.RecordBatch.from_pydict({"text": texts})])))
