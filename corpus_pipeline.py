@@ -35,8 +35,8 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without long passages that occur more than once."""
-    kept = repeated_passages.remove_repeats(docs, "text")
+    """All documents, without passages of 50 words or 400 bytes that occur more than once."""
+    kept = repeated_passages.remove_repeats(docs, "text", words=True)
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 

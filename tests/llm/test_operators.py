@@ -9,6 +9,7 @@ import os
 import random
 import re
 import weakref
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from queuemetrics.llm import (
     bloom_lm, byte_bpe, common, language_id, ngram_join, packing, page_text, quality, repeated_passages, vector_dedup, vector_search)
 from queuemetrics.llm.components import connected_components
@@ -302,6 +304,46 @@ def test_repeated_passages_match_brute_force(docs, no_docs, monkeypatch, length,
     assert repeated_passages.repeated_spans(no_docs, "text").count() == 0
 
 
+@pytest.mark.parametrize("chunk", [1 << 18, 500])
+def test_repeated_passages_by_words_match_brute_force(docs, monkeypatch, chunk):
+    monkeypatch.setattr(repeated_passages, "CHUNK", chunk)
+    monkeypatch.setattr(repeated_passages, "RANGE_SUFFIXES", 50)
+    length, words = 40, 5
+    texts = [(r.text or "").encode() for r in docs.collect()]
+    places = {text: [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", text)] for text in texts}
+    strings = Counter(text[i:i + length] for text in texts for i in range(len(text) - length + 1))
+    runs = Counter(tuple(text[a:b] for a, b in places[text][i:i + words]) for text in texts for i in range(len(places[text]) - words + 1))
+    found = {bytes(r["data"]): repeated_passages.from_word_form(bytes(r["data"]), [s.asDict() for s in r.spans], length)
+             for r in repeated_passages._found_spans(docs, "text", length, words=True).collect()}
+    for text in texts:
+        least, most, gone = (np.zeros(len(text), dtype=bool) for _ in range(3))
+        own = places[text]
+        for i in range(len(own) - words + 1):
+            if runs[tuple(text[a:b] for a, b in own[i:i + words])] > 1:
+                end = own[i + words][0] if i + words < len(own) else len(text)
+                least[own[i][0]:end] = most[own[i][0]:end] = True
+        for i in range(len(text) - length + 1):
+            if strings[text[i:i + length]] > 1:
+                most[i:i + length] = True
+                if sum(i <= a and b <= i + length for a, b in own) < words:
+                    least[i:i + length] = True
+        for span in found.get(text, []):
+            gone[span["start"]:span["end"]] = True
+        assert not (least & ~gone).any() and not (gone & ~most).any()
+
+
+def test_pipeline_removes_repeated_passages_of_short_words(spark):
+    rng = random.Random(8)
+    own = lambda n: " ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(n))
+    long, short, wide = own(51), own(49), "".join(rng.choices("abcdefgh", k=500))
+    assert len(long) < 400
+    rest = [own(80) for _ in range(6)]
+    texts = [f"{rest[0]} {long} {rest[1]}", f"{rest[2]}\n{long}", f"{rest[3]} {short}", f"{short} {rest[4]}", f"{wide} {rest[5]}", wide, None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert kept == {0: f"{rest[0]} {rest[1]}", 1: f"{rest[2]}\n", 2: texts[2], 3: texts[3], 4: f" {rest[5]}", 5: "", 6: None, 7: ""}
+
+
 def test_merge_of_front_coded_runs():
     rng = random.Random(3)
     runs = [sorted("".join(rng.choices("ab", k=rng.randint(0, 9))).encode() for _ in range(rng.randint(0, 30))) for _ in range(7)]
